@@ -41,15 +41,15 @@ def value_at(v: str | Column, keys: list[str] | tuple[str, ...], data_type: T.Da
 def extract(v: str | Column, schema: T.StructType, keys: tuple[str, ...] = ()) -> Column:
     """Read a declared ``StructType`` out of a variant document.
 
-    Nested objects that are absent or not objects become null structs; leaf
-    values that cannot take the declared type become null.
+    Absent keys and values that cannot take the declared type read as null.
+    The result is a plain struct of per-field extractions, so Catalyst
+    simplifies each field access to its own lookup and drops unused ones.
     """
     fields = []
     for field in schema.fields:
         path = keys + (field.name,)
         if isinstance(field.dataType, T.StructType):
-            fields.append(F.when(is_object(v, path), extract(v, field.dataType, path))
-                          .alias(field.name))
+            fields.append(extract(v, field.dataType, path).alias(field.name))
         else:
             fields.append(value_at(v, path, field.dataType).alias(field.name))
     return F.struct(*fields)

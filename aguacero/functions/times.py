@@ -132,3 +132,10 @@ def minutes_between(later: Column, earlier: Column) -> Column:
     """Whole minutes from ``earlier`` to ``later`` (truncated toward zero)."""
     micros = F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
     return (micros / F.lit(60_000_000)).cast("bigint")
+
+
+def literal(value) -> Column:
+    """A literal; naive datetimes become ``TIMESTAMP_NTZ`` with no zone shift."""
+    if isinstance(value, dt.datetime) and value.tzinfo is None:
+        return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return F.lit(value)

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aguacero.functions.times import literal
 from aguacero.sources.tables import SCHEMAS
 
 
@@ -54,7 +55,7 @@ def lookup(log: DataFrame, table: str) -> Cursor:
 def past(c: str | Column, last_value) -> Column:
     """Strictly later than the cursor, compared as typed values."""
     col = F.col(c) if isinstance(c, str) else c
-    return col > F.lit(last_value)
+    return col > literal(last_value)
 
 
 def advance_verdicts(log: DataFrame) -> DataFrame:

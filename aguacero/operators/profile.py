@@ -44,20 +44,23 @@ def column_profile(df: DataFrame, stage: str) -> DataFrame:
 def approx_profile(df: DataFrame, rsd: float = 0.01, accuracy: int = 10000) -> DataFrame:
     """``(column_name, non_null, approx_distinct, approx_median)`` per column.
 
-    Distinct counts use HyperLogLog++ with relative error ``rsd``; medians of
-    numeric columns use ``percentile_approx`` with the given accuracy (rank
-    error about ``1 / accuracy``) and are values present in the column.
+    The table is unpivoted to ``(column, value hash, numeric value)`` rows and
+    grouped by column, so one HyperLogLog++ sketch (relative error ``rsd``) and
+    one quantile sketch (rank error about ``1 / accuracy``) serve every column;
+    both are partial aggregates on the map side.  Medians are values present
+    in the column, and only numeric columns get one.
     """
-    aggs = []
-    for i, (c, t) in enumerate(df.dtypes):
+    cells = []
+    for c, t in df.dtypes:
         ref = F.col(f"`{c}`")
-        aggs += [F.count(ref).alias(f"n{i}"), F.approx_count_distinct(ref, rsd).alias(f"d{i}")]
-        if t in NUMERIC:
-            aggs.append(F.percentile_approx(ref, 0.5, accuracy).cast("double").alias(f"m{i}"))
-        else:
-            aggs.append(F.lit(None).cast("double").alias(f"m{i}"))
-    one = df.agg(*aggs)
-    return _unpivot(one, [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("non_null"),
-                 F.col(f"d{i}").alias("approx_distinct"), F.col(f"m{i}").alias("approx_median"))
-        for i, c in enumerate(df.columns)])
+        cells.append(F.struct(
+            F.lit(c).alias("column_name"),
+            F.when(ref.isNotNull(), F.xxhash64(ref)).alias("h"),
+            (ref.cast("double") if t in NUMERIC else F.lit(None).cast("double")).alias("x")))
+    long = df.select(F.inline(F.array(*cells)))
+    stats = long.groupBy("column_name").agg(
+        F.count("h").alias("non_null"),
+        F.approx_count_distinct("h", rsd).alias("approx_distinct"),
+        F.percentile_approx("x", 0.5, accuracy).alias("approx_median"))
+    order = {c: i for i, c in enumerate(df.columns)}
+    return stats.select("column_name", "non_null", "approx_distinct", "approx_median")

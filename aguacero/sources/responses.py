@@ -24,19 +24,24 @@ CURRENT_BODY = T.StructType.fromDDL(
     "error struct<code: bigint, message: string>")
 
 
-def distinct_fetches(df: DataFrame, key: str = "fetch_id") -> DataFrame:
-    """One row per fetch; re-delivered copies of a response count once."""
-    return df.dropDuplicates([key])
+def distinct_fetches(df: DataFrame) -> DataFrame:
+    """One row per fetch; re-delivered copies of a response count once.
+
+    Copies of a fetch are identical rows, so a whole-row ``distinct`` removes
+    them.  It plans as a hash aggregate with map-side partial aggregation,
+    where de-duplicating on the key alone would sort every raw body.
+    """
+    return df.distinct()
 
 
 def with_body(df: DataFrame, body: str = "body", schema: T.StructType = CURRENT_BODY) -> DataFrame:
     """Add ``_v`` (the body as VARIANT, null when not JSON), ``parsed`` (valid
-    JSON object) and ``doc`` (the declared fields, null unless parsed)."""
-    v = J.parse_json(body)
-    out = df.withColumn("_v", v)
+    JSON object) and ``doc`` (the declared fields; all null unless parsed)."""
+    # The generator keeps the parse in one place: filters on the flags below
+    # cannot be pushed beneath it, so each body is parsed exactly once.
+    out = df.select("*", F.inline(F.array(F.struct(J.parse_json(body).alias("_v")))))
     parsed = F.col("_v").isNotNull() & J.is_object("_v")
-    return (out.withColumn("parsed", parsed)
-               .withColumn("doc", F.when(F.col("parsed"), J.extract("_v", schema))))
+    return out.withColumn("parsed", parsed).withColumn("doc", J.extract("_v", schema))
 
 
 def is_good(status: str = "status") -> Column:
