@@ -113,16 +113,21 @@ def project_snapshot(flat: DataFrame, keep_fetch_id: bool = False) -> DataFrame:
 
 def clean_snapshot(bronze: DataFrame) -> DataFrame:
     """Bronze rows to one typed, imputed, latest row per exact place name."""
+    kept = latest.latest_per_key(snapshot_candidates(bronze), ["localidad"],
+                                 [F.col("local_time"), F.col("fetch_id")])
+    return kept.select(*SILVER_SCHEMA.fieldNames())
+
+
+def snapshot_candidates(bronze: DataFrame) -> DataFrame:
+    """Bronze rows projected, filtered, imputed and typed, before the latest-row step."""
     rows = clean.project(bronze, {
         "fetch_id": "fetch_id", "localidad": "location_name", "region": "location_region",
         "pais": "location_country", "local_time": times.parse_local_time("location_localtime"),
         "latitud": "location_lat", "longitud": "location_lon",
         "cond_climatica": "current_condition_text"})
     rows = clean.impute(clean.drop_null_keys(rows, SNAPSHOT_KEYS), SNAPSHOT_FILLS)
-    rows = rows.withColumns({"latitud": numbers.truncate_to_smallint("latitud"),
+    return rows.withColumns({"latitud": numbers.truncate_to_smallint("latitud"),
                              "longitud": numbers.truncate_to_smallint("longitud")})
-    kept = latest.latest_per_key(rows, ["localidad"], [F.col("local_time"), F.col("fetch_id")])
-    return kept.select(*SILVER_SCHEMA.fieldNames())
 
 
 def _silver(spark: SparkSession, tables: str, work: str) -> DataFrame:

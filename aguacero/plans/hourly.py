@@ -185,6 +185,15 @@ def _bronze_rows(windowed: DataFrame) -> DataFrame:
     return nested.with_date_hour(rows)
 
 
+def bronze_hours(spark: SparkSession, fetches: DataFrame) -> DataFrame:
+    """Windowed first-day hours of ``fetches`` (history rows) as bronze columns."""
+    docs = with_window(spark, fetches.where(F.col("doc").isNotNull()))
+    keep = nested.in_window(F.col("window_start"), F.col("window_end"))
+    windowed = nested.explode_hours(docs, ["fetch_id", "requested_at", F.col("doc.location").alias("loc")],
+                                    keep)
+    return _bronze_rows(windowed)
+
+
 def _start_log(spark: SparkSession, tables: str, work: str) -> incremental.CursorLog:
     return incremental.CursorLog.start(spark, f"{work}/cursor_log",
                                        read_table(spark, tables, "cursor_log"))
