@@ -25,7 +25,7 @@ from aguacero.sources.tables import SCHEMAS, read_table
 
 BRONZE_BODY = T.StructType([f for f in responses.CURRENT_BODY.fields if f.name != "error"])
 
-BRONZE_SCHEMA = T.StructType.fromDDL(
+BRONZE_SCHEMA = (
     "fetch_id bigint, q string, requested_at timestamp, location_name string, "
     "location_region string, location_country string, location_lat double, location_lon double, "
     "location_tz_offset_min bigint, location_localtime_epoch bigint, location_localtime string, "
@@ -35,10 +35,17 @@ BRONZE_SCHEMA = T.StructType.fromDDL(
     "current_precip_mm double, current_humidity bigint, current_cloud bigint, "
     "current_feelslike_c double, current_air_quality_co double, current_air_quality_no2 double")
 
-SILVER_SCHEMA = T.StructType.fromDDL(
+SILVER_SCHEMA = (
     "localidad string, region string, pais string, local_time timestamp_ntz, latitud smallint, "
     "longitud smallint, cond_climatica string")
 
+
+
+def columns_of(ddl: str) -> list[str]:
+    """Column names of a flat ``name type, ...`` schema."""
+    return [part.strip().split(" ")[0] for part in ddl.split(",")]
+
+
 # Constants the project writes for missing snapshot values.
 SNAPSHOT_FILLS = {"local_time": times.MISSING_TIME, "latitud": -1.0, "longitud": -1.0,
                   "cond_climatica": "Nada"}
@@ -72,7 +79,7 @@ def _land_snapshot(spark: SparkSession, tables: str, work: str) -> DataFrame:
     bronze = flatten_snapshot(staged.where(responses.is_good()))
     path = f"{work}/bronze/current"
     lake.write_partitioned(bronze, path, ["location_name"])
-    return lake.read_zone(spark, path, BRONZE_SCHEMA).select(*BRONZE_SCHEMA.fieldNames())
+    return lake.read_zone(spark, path, BRONZE_SCHEMA).select(*columns_of(BRONZE_SCHEMA))
 
 
 def snapshot_to_bronze(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
@@ -115,7 +122,7 @@ def clean_snapshot(bronze: DataFrame) -> DataFrame:
     """Bronze rows to one typed, imputed, latest row per exact place name."""
     kept = latest.latest_per_key(snapshot_candidates(bronze), ["localidad"],
                                  [F.col("local_time"), F.col("fetch_id")])
-    return kept.select(*SILVER_SCHEMA.fieldNames())
+    return kept.select(*columns_of(SILVER_SCHEMA))
 
 
 def snapshot_candidates(bronze: DataFrame) -> DataFrame:
@@ -134,7 +141,7 @@ def _silver(spark: SparkSession, tables: str, work: str) -> DataFrame:
     bronze = _land_snapshot(spark, tables, work)
     path = f"{work}/silver/current"
     lake.write_partitioned(clean_snapshot(bronze), path, ["localidad"])
-    return lake.read_zone(spark, path, SILVER_SCHEMA).select(*SILVER_SCHEMA.fieldNames())
+    return lake.read_zone(spark, path, SILVER_SCHEMA).select(*columns_of(SILVER_SCHEMA))
 
 
 def current_bronze_to_silver(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:

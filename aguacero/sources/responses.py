@@ -13,15 +13,22 @@ from pyspark.sql import types as T
 
 from aguacero.functions import json as J
 
+def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, data_type) for name, data_type in fields])
+
+
+_S, _D, _L = T.StringType(), T.DoubleType(), T.LongType()
+
 # Declared schema of a current-conditions body; whole numbers are BIGINT.
-CURRENT_BODY = T.StructType.fromDDL(
-    "location struct<name: string, region: string, country: string, lat: double, lon: double, "
-    "tz_offset_min: bigint, localtime_epoch: bigint, localtime: string>, "
-    "current struct<last_updated_epoch: bigint, last_updated: string, temp_c: double, "
-    "is_day: bigint, condition: struct<text: string, icon: string, code: bigint>, "
-    "wind_kph: double, pressure_mb: double, precip_mm: double, humidity: bigint, cloud: bigint, "
-    "feelslike_c: double, air_quality: struct<co: double, no2: double>>, "
-    "error struct<code: bigint, message: string>")
+CURRENT_BODY = _struct(
+    ("location", _struct(("name", _S), ("region", _S), ("country", _S), ("lat", _D), ("lon", _D),
+                         ("tz_offset_min", _L), ("localtime_epoch", _L), ("localtime", _S))),
+    ("current", _struct(("last_updated_epoch", _L), ("last_updated", _S), ("temp_c", _D), ("is_day", _L),
+                        ("condition", _struct(("text", _S), ("icon", _S), ("code", _L))),
+                        ("wind_kph", _D), ("pressure_mb", _D), ("precip_mm", _D), ("humidity", _L),
+                        ("cloud", _L), ("feelslike_c", _D),
+                        ("air_quality", _struct(("co", _D), ("no2", _D))))),
+    ("error", _struct(("code", _L), ("message", _S))))
 
 
 def distinct_fetches(df: DataFrame) -> DataFrame:

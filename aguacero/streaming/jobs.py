@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aguacero.operators import incremental, latest
 from aguacero.plans import current, hourly
@@ -96,7 +95,7 @@ def history_ingest_stream(spark: SparkSession, tables: str, work: str | None = N
     return lake.read_zone(spark, bronze, HISTORY_BRONZE_SCHEMA).select(*HISTORY_BRONZE_COLUMNS)
 
 
-LATEST_SCHEMA = T.StructType(current.SILVER_SCHEMA.fields + [T.StructField("fetch_id", T.LongType())])
+LATEST_SCHEMA = current.SILVER_SCHEMA + ", fetch_id bigint"
 
 
 def latest_place_stream(spark: SparkSession, tables: str, work: str | None = None,
@@ -117,7 +116,7 @@ def latest_place_stream(spark: SparkSession, tables: str, work: str | None = Non
     raw = reader.parquet(source or _source(tables, "current_fetches"))
     good = responses.with_body(raw).where(responses.is_good())
     rows = current.snapshot_candidates(current.flatten_snapshot(good))
-    row = F.struct(*[F.col(c) for c in current.SILVER_SCHEMA.fieldNames()])
+    row = F.struct(*[F.col(c) for c in current.columns_of(current.SILVER_SCHEMA)])
     state = (rows.groupBy("localidad")
              .agg(F.max_by(row, F.struct("local_time", "fetch_id")).alias("r"),
                   F.max(F.struct("local_time", "fetch_id")).alias("o")))
@@ -138,4 +137,4 @@ def latest_place_stream(spark: SparkSession, tables: str, work: str | None = Non
     if not versions:
         return spark.createDataFrame([], current.SILVER_SCHEMA)
     return (spark.read.schema(LATEST_SCHEMA)
-            .parquet(f"{table}/v{versions[-1]:06d}").select(*current.SILVER_SCHEMA.fieldNames()))
+            .parquet(f"{table}/v{versions[-1]:06d}").select(*current.columns_of(current.SILVER_SCHEMA)))
