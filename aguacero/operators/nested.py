@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from aguacero.functions import times
 
-FIRST_DAY = F.get(F.col("doc.forecast.forecastday"), 0)
-
-
 def first_day_hours(doc: str = "doc") -> Column:
     """The ``hour`` array of the first forecast day; later days are ignored."""
     return F.get(F.col(f"{doc}.forecast.forecastday"), 0)["hour"]

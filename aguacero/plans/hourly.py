@@ -79,17 +79,18 @@ def _explode(spark: SparkSession, tables: str, windowed: bool, parent: list[str
     return nested.explode_hours(docs, parent)
 
 
-_PARENT = ["fetch_id", "run_id", "requested_at", F.col("doc.location.name").alias("localidad")]
+def _parent() -> list:
+    return ["fetch_id", "run_id", "requested_at", F.col("doc.location.name").alias("localidad")]
 
 
 def all_hours(spark: SparkSession, tables: str) -> DataFrame:
     """Every first-day hour entry, with its parent fetch, place and parsed time."""
-    return _explode(spark, tables, False, _PARENT)
+    return _explode(spark, tables, False, _parent())
 
 
 def windowed_hours(spark: SparkSession, tables: str) -> DataFrame:
     """First-day hour entries inside their fetch's extraction window."""
-    return _explode(spark, tables, True, _PARENT)
+    return _explode(spark, tables, True, _parent())
 
 
 def unnest_all_hours(spark: SparkSession, tables: str) -> DataFrame:
@@ -264,7 +265,8 @@ def served_rows(silver: DataFrame) -> DataFrame:
                          "temp_c", "presion_mb", "precip_mm", "humedad")
 
 
-_ID_ORDER = [F.col("localidad").asc_nulls_first(), F.col("fecha").asc(), F.col("hora").asc()]
+def _id_order() -> list:
+    return [F.col("localidad").asc_nulls_first(), F.col("fecha").asc(), F.col("hora").asc()]
 
 
 def hourly_history_run(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
@@ -275,7 +277,7 @@ def hourly_history_run(spark: SparkSession, tables: str, work: str | None = None
     work = _work(spark, work, "hourly_history_run")
     silver = _silver_hourly(spark, tables, work)
     table = serving_hourly(spark, tables, work)
-    first, last = table.append(served_rows(silver), _ID_ORDER)
+    first, last = table.append(served_rows(silver), _id_order())
     return table.read().where(F.col("id").between(first, last))
 
 
@@ -284,7 +286,7 @@ def serve_hourly_append(spark: SparkSession, tables: str, work: str | None = Non
     work = _work(spark, work, "serve_hourly_append")
     silver = _silver_hourly(spark, tables, work)
     table = serving_hourly(spark, tables, work)
-    table.append(served_rows(silver), _ID_ORDER)
+    table.append(served_rows(silver), _id_order())
     return table.read()
 
 
@@ -294,7 +296,7 @@ NATURAL_KEY = ["localidad", "fecha", "hora"]
 def append_new_only(table: ServingTable, rows: DataFrame) -> tuple[int, int]:
     """Append the rows whose natural key is not served yet (null equals null)."""
     fresh = combine.new_keys_only(rows, table.read(), NATURAL_KEY)
-    return table.append(fresh, _ID_ORDER)
+    return table.append(fresh, _id_order())
 
 
 def serve_hourly_append_new_only(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
@@ -363,7 +365,7 @@ def served_hourly_merge(spark: SparkSession, tables: str, work: str | None = Non
     inserts = delta.join(keyed, (delta["localidad"] == keyed["localidad"])
                          & (times.midnight(delta["fecha"]) == keyed["fecha"])
                          & (delta["hora"] == keyed["hora"]), "left_anti")
-    inserted = table.with_new_ids(served_rows(inserts), _ID_ORDER)
+    inserted = table.with_new_ids(served_rows(inserts), _id_order())
     table.replace(updated.unionByName(inserted))
     return table.read()
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aguacero.operators import incremental, latest
@@ -77,10 +77,11 @@ def history_ingest_stream(spark: SparkSession, tables: str, work: str | None = N
                 .select("fetch_id", "hour_pos", F.col("location_name").alias("localidad"), "time",
                         "temp_c", "pressure_mb", "precip_mm", "humidity", "update_date", "update_hour",
                         F.lit(batch_id).cast("bigint").alias("stream_batch")))
-        obs = Observation(f"history_{batch_id}")
-        lake.write_partitioned(rows.observe(obs, F.count(F.lit(1)).alias("n"), F.max("time").alias("top")),
-                               bronze, ["update_date", "update_hour", "stream_batch"])
-        metrics = obs.get
+        lake.write_partitioned(rows, bronze, ["update_date", "update_hour", "stream_batch"])
+        # The cursor comes from the rows this batch stored, read back.
+        metrics = (lake.read_zone(spark, bronze, HISTORY_BRONZE_SCHEMA)
+                   .where(F.col("stream_batch") == batch_id)
+                   .agg(F.count(F.lit(1)).alias("n"), F.max("time").alias("top")).first())
         if metrics["n"]:
             live = log.current(hourly.HOURLY_TABLE).last_value
             log.commit(hourly.HOURLY_TABLE, cursor.incremental_column, max(live, metrics["top"]))
