@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,14 +72,22 @@ def snapshot_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def _land_snapshot(spark: SparkSession, tables: str, work: str) -> DataFrame:
     raw = read_table(spark, tables, "current_fetches")
-    staged = responses.with_body(responses.distinct_fetches(raw))
-    failures = (staged.where(~F.coalesce(responses.is_good(), F.lit(False)))
-                .select("fetch_id", "q", "requested_at", "status",
-                        responses.outcome().alias("outcome"), "error"))
-    lake.write_quarantine(failures, f"{work}/quarantine/current_fetches")
-    bronze = flatten_snapshot(staged.where(responses.is_good()))
-    path = f"{work}/bronze/current"
-    lake.write_partitioned(bronze, path, ["location_name"])
+    # De-duplicated, parsed responses feed two writes; keep them between the
+    # two instead of de-duplicating and parsing twice.  Lost blocks are
+    # recomputed from the scan.
+    staged = (responses.with_body(responses.distinct_fetches(raw))
+              .withColumn("_good", F.coalesce(responses.is_good(), F.lit(False)))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        failures = (staged.where(~F.col("_good"))
+                    .select("fetch_id", "q", "requested_at", "status",
+                            responses.outcome().alias("outcome"), "error"))
+        lake.write_quarantine(failures, f"{work}/quarantine/current_fetches")
+        bronze = flatten_snapshot(staged.where(F.col("_good")))
+        path = f"{work}/bronze/current"
+        lake.write_partitioned(bronze, path, ["location_name"])
+    finally:
+        staged.unpersist()
     return lake.read_zone(spark, path, BRONZE_SCHEMA).select(*columns_of(BRONZE_SCHEMA))
 
 
