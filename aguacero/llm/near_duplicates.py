@@ -24,6 +24,10 @@ WIDTH = 5
 SIMILARITY = 0.8
 #: A pair of similarity 0.8 agrees in one of 16 bands of 4 slots with probability 0.9998.
 BANDS, ROWS = 16, 4
+#: Texts of a bucket that all its texts are compared with first.
+LEADERS = 4
+#: Texts on either side of a block of comparisons in buckets that need all of them.
+BLOCK_TEXTS = 512
 #: Words handled at once inside a task.
 BLOCK_WORDS = 1 << 20
 
@@ -139,42 +143,75 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .filter(common >= SIMILARITY * (F.size("x") + F.size("y") - common)).select("a", "b"))
 
 
+def bucket_members(signed: DataFrame) -> DataFrame:
+    """``band, digest, centre`` for texts that share a band with another one.
+
+    ``centre`` adds up the sizes of a text's buckets: the text that the copies of a group
+    stem from shares more bands with them than they do with each other.
+    """
+    members = signed.select("digest", F.explode("bands").alias("band"))
+    buckets = stored(members.groupBy("band").agg(F.min("digest").alias("low"), F.max("digest").alias("high"), F.count(F.lit(1)).alias("n"))
+                     .filter("low < high").select("band", "n"), "buckets")
+    members = stored(members.join(small_side(buckets), "band").distinct(), "bucket_members")
+    centres = stored(members.groupBy("digest").agg(F.sum("n").alias("centre")), "bucket_centres")
+    return members.drop("n").join(small_side(centres), "digest")
+
+
+def _compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    """Similar pairs between two blocks of texts (or within one) that are in different components."""
+    side = table["block"].to_numpy()
+    sets = table["shingles"].combine_chunks()
+    lengths, flat = sets.value_lengths().to_numpy(zero_copy_only=False), np.unique(sets.flatten(), return_inverse=True)[1]
+    ends = np.cumsum(lengths)
+    component, digest = table["component"].to_numpy(), table["digest"].to_numpy()
+    found, present = [], np.zeros(flat.max(initial=0) + 1, bool)
+    for i in np.flatnonzero(side == key[1].as_py()):
+        mine = flat[ends[i] - lengths[i]:ends[i]]
+        present[mine] = True
+        common = np.add.reduceat(present[flat], ends - lengths)
+        present[mine] = False
+        alike = common >= SIMILARITY * (lengths + lengths[i] - common)
+        found += [(digest[i], digest[j]) for j in np.flatnonzero(alike & (component != component[i]) & (side == key[2].as_py()))]
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
+def _compared_in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Similar pairs across the components in each bucket, every pair compared."""
+    buckets = members.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).cast("int").alias("blocks"))
+    placed = members.join(buckets, "band").join(sets, "digest").withColumn(
+        "block", F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int"))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    keyed = met.select("band", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
+                       "digest", "component", "block", "shingles")
+    return keyed.groupBy("band", "one", "two").applyInArrow(_compare, "a long, b long").distinct()
+
+
 def similar_texts(signed: DataFrame, docs: DataFrame) -> DataFrame:
     """``node, component`` over the digests that have a similar partner.
 
-    In a bucket (texts equal in one band) all texts are compared with the smallest and the
-    largest digest.  That joins most groups.  A bucket whose other texts are still in
-    different components is gone over again with more leaders each time, until no pair
-    across components is left untested: a large group never costs all its pairs, and no
-    candidate link between different components is lost.
+    In a bucket (texts equal in one band) all texts are first compared with its most central
+    ones, which joins nearly every group at the cost of a few pairs per text.  Only buckets
+    whose other texts are still in different components are compared in full, block by block
+    inside tasks, so that no candidate link between components is lost.
     """
-    members = signed.select("digest", F.explode("bands").alias("band"))
-    ends = stored(members.groupBy("band").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
-                  .filter("low < high"), "buckets")
-    members = stored(members.join(small_side(ends), "band").distinct(), "bucket_members")
+    members = stored(bucket_members(signed), "centred_members")
     wanted = small_side(stored(members.select("digest").distinct(), "bucket_digests"))
     sets = stored(_worded(docs).select("digest", "words").join(wanted, "digest", "left_semi").dropDuplicates(["digest"])
                   .mapInArrow(_sets, "digest long, shingles array<long>"), "shingle_sets")
-    pairs = members.select(F.explode(F.array("low", "high")).alias("leader"), "digest").select(
-        *_pairs(F.col("leader"), F.col("digest")))
+    order = Window.partitionBy("band").orderBy(F.desc("centre"), "digest")
+    leaders = stored(members.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= LEADERS)
+                     .select("band", F.col("digest").alias("leader")), "bucket_leaders")
+    pairs = members.join(leaders, "band").select(*_pairs(F.col("leader"), F.col("digest")))
     links = stored(_verified(pairs, sets), "similar_pairs")
-    open_members, leaders = members.filter("digest != low and digest != high").select("band", "digest"), 8
-    while True:
-        groups = stored(connected_components(links), "similar_groups")
-        labelled = open_members.join(groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn(
-            "component", F.coalesce("component", "digest"))
-        mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        labelled = stored(labelled.join(mixed.filter("low < high").select("band"), "band"), "open_buckets")
-        if labelled.isEmpty():
-            return groups
-        order = Window.partitionBy("band").orderBy(F.xxhash64("digest", F.lit(leaders)), "digest")
-        first = stored(labelled.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= leaders)
-                       .select("band", F.col("digest").alias("leader"), F.col("component").alias("group")), "bucket_leaders")
-        pairs = labelled.join(first, "band").filter(F.col("component") != F.col("group"))
-        links = stored(links.union(_verified(pairs.select(*_pairs(F.col("leader"), F.col("digest"))), sets)), "similar_pairs")
-        open_members = labelled.select("band", "digest").join(
-            first.select("band", F.col("leader").alias("digest")), ["band", "digest"], "left_anti")
-        leaders *= 4
+    groups = stored(connected_components(links), "similar_groups")
+
+    rest = members.join(leaders.withColumnRenamed("leader", "digest"), ["band", "digest"], "left_anti").join(
+        groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn("component", F.coalesce("component", "digest"))
+    mixed = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    rest = stored(rest.select("band", "digest", "component").join(mixed.select("band"), "band"), "mixed_buckets")
+    more = stored(_compared_in_blocks(rest, sets), "more_similar_pairs")
+    return groups if more.isEmpty() else stored(connected_components(links.union(more)), "similar_groups")
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
