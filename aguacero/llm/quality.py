@@ -122,23 +122,24 @@ def train(texts: list[bytes], labels: np.ndarray, prior: float, seed: int = 5) -
     return net
 
 
-def fit(labelled: DataFrame, per_label: int = PER_LABEL) -> Network | None:
-    """Learn from the columns ``text`` and ``quality`` (0 or 1); None if a label has no text.
+def fit(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> Network | None:
+    """Learn from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, quality`` 0 or 1); None if a label has no text.
 
-    Each label gives the ``per_label`` texts with the smallest hashes, and of each at most
-    ``EXCERPT`` characters from a place that the hash picks.
+    Each label gives the ``per_label`` documents whose ids have the smallest hashes, and of
+    each text at most ``EXCERPT`` characters from a place that the hash picks.  They are chosen
+    before any text is read, so the texts are not shuffled.
     """
-    rows = labelled.filter("quality in (0, 1) and text is not null").select("quality", "text", F.xxhash64("text").alias("key"))
-    order = Window.partitionBy("quality").orderBy("key")
-    chosen = stored(rows.select("quality", "key").withColumn("place", F.row_number().over(order))
-                    .filter(F.col("place") <= per_label).select("quality", "key").distinct(), "quality_sample")
+    marked = labels.filter("quality in (0, 1)").select("doc_id", "quality", F.xxhash64("doc_id").alias("key"))
+    order = Window.partitionBy("quality").orderBy("key", "doc_id")
+    chosen = stored(marked.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_label)
+                    .drop("place"), "quality_sample")
     start = F.pmod("key", F.greatest(F.length("text") - EXCERPT, F.lit(0)) + 1).cast("int") + 1
-    sample = (rows.join(F.broadcast(chosen), ["quality", "key"], "left_semi")
+    sample = (docs.filter("text is not null").join(F.broadcast(chosen), "doc_id")
               .select("quality", "key", F.substring("text", start, F.lit(EXCERPT)).alias("text"))
               .dropDuplicates(["quality", "key"]).orderBy("key", "quality").collect())
     if len({r.quality for r in sample}) < 2:
         return None
-    prior = rows.agg(F.avg("quality")).first()[0]
+    prior = marked.agg(F.avg("quality")).first()[0]
     return train([r.text.encode() for r in sample], np.array([r.quality for r in sample], np.float32), prior)
 
 
@@ -170,7 +171,7 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """The quality of every document, learned from three quarters of the labelled ones."""
     docs = corpus_table(spark, tables, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    labels = corpus_table(spark, tables, "labels").filter(~held_out).select("doc_id", "quality")
-    scored = predict(docs, fit(docs.join(labels, "doc_id")))
+    labels = corpus_table(spark, tables, "labels").filter(~held_out)
+    scored = predict(docs, fit(docs, labels))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("quality_score").alias("score"),
                          (F.col("quality_score") >= 0.7).cast("int").alias("predicted"))
