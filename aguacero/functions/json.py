@@ -18,13 +18,19 @@ def _col(c: str | Column) -> Column:
 
 
 def json_path(keys: list[str] | tuple[str, ...]) -> str:
-    """Variant path of nested object keys, quoting each key."""
-    return "$" + "".join("['" + k.replace("'", "\\'") + "']" for k in keys)
+    """Variant path of nested object keys, each quoted by whatever quote it does not hold."""
+    return "$" + "".join(f"['{k}']" if "'" not in k else f'["{k}"]' if '"' not in k else f".{k}" for k in keys)
 
 
 def parse_json(text: str | Column) -> Column:
-    """Text to ``VARIANT``; invalid JSON gives null."""
-    return F.try_parse_json(_col(text))
+    """Text to ``VARIANT``; null unless the whole text is one JSON value.
+
+    The parser ignores what follows a value, so the text is read as the first item of a
+    list whose second and last one must be the mark added here.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"end"]')))
+    alone = (F.try_variant_get(items, "$[1]", "string") == "end") & F.try_variant_get(items, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(items, "$[0]", "variant"))
 
 
 def is_object(v: str | Column, keys: list[str] | tuple[str, ...] = ()) -> Column:

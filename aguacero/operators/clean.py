@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from aguacero.functions.times import literal
 
 
 def project(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
@@ -34,7 +36,9 @@ def impute(df: DataFrame, fills: Mapping[str, object]) -> DataFrame:
         c = F.col(name)
         if types[name] in ("double", "float"):
             c = F.nanvl(c, F.lit(None).cast(types[name]))
-        out[name] = F.coalesce(c, F.lit(value).cast(types[name]))
+        # A wall-clock fill must not pass through the process's own time zone.
+        fill = literal(value) if isinstance(value, dt.date) else F.lit(value)
+        out[name] = F.coalesce(c, fill.cast(types[name]))
     return df.withColumns(out)
 
 
@@ -77,7 +81,3 @@ def convert(df: DataFrame, conversions: Mapping[str, Conversion],
     quarantined = staged.where(F.col(failed_column).isNotNull()).select(*df.columns, failed_column)
     return converted, quarantined
 
-
-def cast_to(data_type: str | T.DataType) -> Conversion:
-    """Lenient cast: an impossible value becomes null (and is quarantined)."""
-    return lambda c: c.try_cast(data_type)

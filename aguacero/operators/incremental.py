@@ -6,8 +6,8 @@ highest ``batch_id``.  Jobs follow one protocol:
 
 1. read the cursor;
 2. select rows strictly past it (nulls and ties never pass);
-3. store those rows, observing their count and maximum during the write;
-4. only then append a new cursor row, and only when rows were stored.
+3. store those rows;
+4. only then append their maximum as a new cursor row, and only when rows were stored.
 
 A crash between 3 and 4 leaves the cursor where it was, so the rerun
 selects the same rows under the same batch id and replaces its own output.
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aguacero.functions.times import literal
+from aguacero.sinks.lake import is_complete
 from aguacero.sources.tables import SCHEMAS
 
 
@@ -104,6 +105,17 @@ class CursorLog:
             .coalesce(1).write.mode("errorifexists").parquet(path)
         return cls(spark, path)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, entries: DataFrame) -> "CursorLog":
+        """The log at ``path``, first filled with ``entries`` if no complete one is there.
+
+        Entries that a stopped attempt left are kept: repeated ones change no cursor.
+        """
+        if not is_complete(spark, path):
+            entries.select(*[c.split(" ")[0] for c in SCHEMAS["cursor_log"].split(", ")]) \
+                .coalesce(1).write.mode("append").parquet(path)
+        return cls(spark, path)
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(SCHEMAS["cursor_log"]).parquet(self.path)
 
@@ -123,17 +135,3 @@ class CursorLog:
         row = [(table, column, new_value, batch_id, now)]
         self.spark.createDataFrame(row, SCHEMAS["cursor_log"]).write.mode("append").parquet(self.path)
         return batch_id
-
-    def commit_many(self, table: str, column: str, values: list) -> list[int]:
-        """Append several successive cursors of one table in one write."""
-        latest = latest_cursors(self.read().where(F.col("table_name") == table)).first()
-        current = latest["last_value"] if latest else None
-        for v in values:
-            check_advance(current, v)
-            current = v
-        first = self.next_batch_id()
-        now = dt.datetime.now(dt.timezone.utc)
-        rows = [(table, column, v, first + i, now) for i, v in enumerate(values)]
-        if rows:
-            self.spark.createDataFrame(rows, SCHEMAS["cursor_log"]).write.mode("append").parquet(self.path)
-        return [first + i for i in range(len(values))]

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aguacero.session import checkpoint_root
+
 _LOCAL_BITS = 33
 
 
@@ -20,6 +22,7 @@ def dense_ordinal(df: DataFrame, order: list[Column], name: str = "ordinal",
                   partitions: int | None = None) -> DataFrame:
     """Add ``name``: 0, 1, 2, ... in ``order``; ties must be broken by ``order``."""
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .checkpoint(eager=True))

@@ -1,13 +1,17 @@
-"""Pieces shared by the jobs: run folders and the store-then-commit step."""
+"""Pieces shared by the jobs: run folders and the store-then-commit protocol."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aguacero.operators import incremental
 from aguacero.session import new_run_folder
 from aguacero.sinks import lake
+from aguacero.sources.tables import read_table
 
 
 def work_folder(spark: SparkSession, work: str | None, job: str) -> str:
@@ -15,20 +19,40 @@ def work_folder(spark: SparkSession, work: str | None, job: str) -> str:
     return work or new_run_folder(spark, job)
 
 
-def store_and_commit(spark: SparkSession, log: incremental.CursorLog, delta: DataFrame,
-                     path: str, table: str, column: str, value_col: str, schema: str,
-                     partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``delta`` to ``path``, then advance ``table``'s cursor to its maximum.
+class Batch(NamedTuple):
+    """One run's stored rows, and the step that moves the cursor past them."""
+    id: int
+    rows: DataFrame
+    commit: Callable[[], None]
+
+
+def cursor_log(spark: SparkSession, tables: str, work: str) -> incremental.CursorLog:
+    """The log in the work folder; the first run there copies the exported one."""
+    return incremental.CursorLog.open(spark, f"{work}/cursor_log", read_table(spark, tables, "cursor_log"))
+
+
+def store_batch(spark: SparkSession, log: incremental.CursorLog, cursor: incremental.Cursor, delta: DataFrame,
+                path: str, value_col: str, schema: str, partition_by: list[str] | None = None) -> Batch:
+    """Write ``delta``, the rows past ``cursor``, as a batch of its own below ``path``.
 
-    Count and maximum are observed during the write itself, so the cursor
-    reflects exactly the rows stored; nothing is committed for an empty delta.
-    Returns the stored rows read back with ``schema``.
+    The batch is named by the cursor it starts from.  A run that stops before the commit
+    leaves the cursor as it was, so the next one replaces the same batch; earlier batches
+    stay.  The commit takes the maximum from the stored rows, one column read back, and
+    leaves the cursor where it is if there are none.
     """
-    obs = Observation(f"delta_{table}")
-    observed = delta.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(value_col).alias("top"))
-    lake.write_partitioned(observed, path, partition_by)
-    metrics = obs.get
-    if metrics["rows"]:
-        log.commit(table, column, metrics["top"])
-    names = [c.strip().split(" ")[0] for c in schema.split(",")]
-    return lake.read_zone(spark, path, schema).select(*names)
+    folder = f"{path}/batch_id={cursor.batch_id}"
+    lake.write_partitioned(delta, folder, partition_by, whole=True)
+    stored = lake.read_zone(spark, folder, schema).select(*[c.strip().split(" ")[0] for c in schema.split(",")])
+
+    def commit() -> None:
+        top = stored.agg(F.max(value_col)).first()[0]
+        if top is not None:
+            log.commit(cursor.table_name, cursor.incremental_column, top)
+
+    return Batch(cursor.batch_id, stored, commit)
+
+
+def stored_and_committed(batch: Batch) -> DataFrame:
+    """For jobs that do nothing else with their rows: commit, then return them."""
+    batch.commit()
+    return batch.rows

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from aguacero.functions import json as J
 from aguacero.functions import numbers, times
 from aguacero.operators import clean, incremental, latest, profile
-from aguacero.plans.common import store_and_commit, work_folder as _work
+from aguacero.plans.common import cursor_log, store_batch, stored_and_committed, work_folder as _work
 from aguacero.sinks import lake
 from aguacero.sinks.serving import ServingTable
 from aguacero.sources import responses
@@ -54,7 +54,11 @@ SNAPSHOT_KEYS = ["localidad", "region", "pais"]
 
 
 def good_responses(spark: SparkSession, tables: str) -> DataFrame:
-    """Distinct good current responses with ``doc`` (declared fields) and ``_v``."""
+    """Good current responses with ``doc`` (declared fields) and ``_v``, copies included.
+
+    Copies of a response are equal in every column, so callers remove them after
+    choosing their few columns (with ``fetch_id``) instead of shuffling whole bodies.
+    """
     return responses.good_current(read_table(spark, tables, "current_fetches"))
 
 
@@ -66,8 +70,11 @@ def flatten_snapshot(good: DataFrame) -> DataFrame:
                            times.parse_minute_time("current_last_updated"))
 
 
-def snapshot_rows(spark: SparkSession, tables: str) -> DataFrame:
-    return flatten_snapshot(good_responses(spark, tables))
+def snapshot_rows(spark: SparkSession, tables: str, columns: list[str] | None = None) -> DataFrame:
+    """The given bronze columns (all by default) of each good response, once per fetch."""
+    names = columns or columns_of(BRONZE_SCHEMA)
+    return (flatten_snapshot(good_responses(spark, tables)).select(*dict.fromkeys(["fetch_id", *names])).distinct()
+            .select(*names))
 
 
 def _land_snapshot(spark: SparkSession, tables: str, work: str) -> DataFrame:
@@ -103,9 +110,8 @@ def snapshot_to_bronze(spark: SparkSession, tables: str, work: str | None = None
 def bronze_round_trip(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Write snapshot bronze by place name and read it back with types intact."""
     work = _work(spark, work, "bronze_round_trip")
-    rows = snapshot_rows(spark, tables).select(
-        "fetch_id", "location_name", "current_last_updated", "current_temp_c",
-        "current_condition_text")
+    rows = snapshot_rows(spark, tables, ["fetch_id", "location_name", "current_last_updated", "current_temp_c",
+                                         "current_condition_text"])
     path = f"{work}/bronze/current_slim"
     lake.write_partitioned(rows, path, ["location_name"])
     schema = ("fetch_id bigint, current_last_updated timestamp_ntz, current_temp_c double, "
@@ -168,9 +174,7 @@ def current_conditions_run(spark: SparkSession, tables: str, work: str | None =
     silver = _silver(spark, tables, work)
     table = ServingTable(spark, f"{work}/serving/served_current", SCHEMAS["served_current"])
     table.create_if_absent()
-    first, last = table.append(silver.withColumn("id", F.lit(None).cast("bigint")),
-                               [F.col("localidad").asc()])
-    return table.read().where(F.col("id").between(first, last))
+    return table.append(silver.withColumn("id", F.lit(None).cast("bigint")), [F.col("localidad").asc()])
 
 
 def fetch_outcome_split(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
@@ -197,12 +201,15 @@ def parse_current_body(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_field_inventory(spark: SparkSession, tables: str) -> DataFrame:
     """Every leaf path of the good documents with present and null counts."""
-    return J.field_inventory(good_responses(spark, tables), "_v")
+    once = responses.good_current(responses.distinct_fetches(read_table(spark, tables, "current_fetches")))
+    return J.field_inventory(once, "_v")
 
 
 def project_rename_current(spark: SparkSession, tables: str) -> DataFrame:
     """The seven snapshot columns of each good response, local time as text."""
-    return project_snapshot(snapshot_rows(spark, tables))
+    return project_snapshot(snapshot_rows(spark, tables, [
+        "location_name", "location_region", "location_country", "location_localtime", "location_lat", "location_lon",
+        "current_condition_text"]))
 
 
 def drop_null_keys(spark: SparkSession, tables: str) -> DataFrame:
@@ -227,7 +234,7 @@ def cast_by_type_map(spark: SparkSession, tables: str, work: str | None = None)
 
 def truncate_coordinates(spark: SparkSession, tables: str) -> DataFrame:
     """Coordinates of each good response and their whole degrees."""
-    flat = snapshot_rows(spark, tables)
+    flat = snapshot_rows(spark, tables, ["fetch_id", "location_lat", "location_lon"])
     return flat.select("fetch_id", F.col("location_lat").alias("lat"),
                        F.col("location_lon").alias("lon"),
                        numbers.truncate_to_smallint("location_lat").alias("latitud"),
@@ -236,17 +243,19 @@ def truncate_coordinates(spark: SparkSession, tables: str) -> DataFrame:
 
 def parse_local_times(spark: SparkSession, tables: str) -> DataFrame:
     """Place-local time texts of each good response as timestamps."""
-    good = good_responses(spark, tables)
-    return good.select("fetch_id",
-                       times.parse_local_time("doc.location.localtime").alias("local_time"),
-                       times.parse_minute_time("doc.current.last_updated").alias("last_updated"))
+    return _timed_responses(spark, tables).select("fetch_id", "local_time", "last_updated")
+
+
+def _timed_responses(spark: SparkSession, tables: str) -> DataFrame:
+    return good_responses(spark, tables).select(
+        "fetch_id", F.col("doc.location.name").alias("localidad"),
+        times.parse_local_time("doc.location.localtime").alias("local_time"),
+        times.parse_minute_time("doc.current.last_updated").alias("last_updated")).distinct()
 
 
 def stale_response_report(spark: SparkSession, tables: str, limit_minutes: int = 30) -> DataFrame:
     """Good responses whose observation lags the local request time by more than the limit."""
-    t = parse_local_times(spark, tables).join(
-        good_responses(spark, tables).select("fetch_id", F.col("doc.location.name").alias("localidad")),
-        "fetch_id")
+    t = _timed_responses(spark, tables)
     lag = times.minutes_between(F.col("local_time"), F.col("last_updated"))
     return (t.where(F.col("local_time").isNotNull() & F.col("last_updated").isNotNull()
                     & ((F.col("local_time") - F.col("last_updated")) > times.interval(
@@ -275,14 +284,13 @@ def current_incremental_batch(spark: SparkSession, tables: str, work: str | None
     new cursor appended only afterwards; an empty delta leaves it.
     """
     work = _work(spark, work, "current_incremental_batch")
-    log = incremental.CursorLog.start(spark, f"{work}/cursor_log", read_table(spark, tables, "cursor_log"))
+    log = cursor_log(spark, tables, work)
     cursor = log.current("current_fetches")
     good = good_responses(spark, tables)
     column = cursor.incremental_column
     value = (F.col(column) if column in good.columns else F.col("doc." + column))
     rows = good.select("fetch_id", F.col("doc.location.name").alias("localidad"),
-                       times.parse_minute_time(value).alias("last_updated"))
+                       times.parse_minute_time(value).alias("last_updated")).distinct()
     delta = rows.where(incremental.past("last_updated", cursor.last_value))
-    return store_and_commit(spark, log, delta, f"{work}/delta/current_fetches",
-                             "current_fetches", column, "last_updated",
-                             "fetch_id bigint, localidad string, last_updated timestamp_ntz")
+    return stored_and_committed(store_batch(spark, log, cursor, delta, f"{work}/delta/current_fetches", "last_updated",
+                                            "fetch_id bigint, localidad string, last_updated timestamp_ntz"))

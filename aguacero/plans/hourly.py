@@ -18,11 +18,11 @@ from pyspark.sql import types as T
 from aguacero.functions import times
 from aguacero.operators import clean, combine, incremental, latest, nested
 from aguacero.operators.ordinal import dense_ordinal, ordinal_full_outer_join as _ofoj
-from aguacero.plans.common import work_folder as _work
+from aguacero.plans.common import Batch, cursor_log, store_batch, stored_and_committed, work_folder as _work
 from aguacero.sinks import lake
 from aguacero.sinks.serving import ServingTable
 from aguacero.sources import responses
-from aguacero.sources.tables import SCHEMAS, read_table
+from aguacero.sources.tables import SCHEMAS, read_table, table_path
 
 HOURLY_TABLE = "history_fetches"
 
@@ -39,7 +39,7 @@ BRONZE_SCHEMA = (
     "location_localtime string, time timestamp_ntz, time_epoch bigint, temp_c double, is_day int, "
     "condition_text string, condition_code int, wind_kph double, pressure_mb double, "
     "precip_mm double, humidity double, cloud int, feelslike_c double, chance_of_rain int, "
-    "update_date date, update_hour int, batch_id bigint")
+    "update_date date, update_hour int")
 
 SILVER_SCHEMA = ("localidad string, fecha date, hora tinyint, temp_c double, presion_mb double, "
                  "precip_mm double, humedad double")
@@ -195,34 +195,22 @@ def bronze_hours(spark: SparkSession, fetches: DataFrame) -> DataFrame:
     return _bronze_rows(windowed)
 
 
-def _start_log(spark: SparkSession, tables: str, work: str) -> incremental.CursorLog:
-    return incremental.CursorLog.start(spark, f"{work}/cursor_log",
-                                       read_table(spark, tables, "cursor_log"))
-
-
-def _land_hourly(spark: SparkSession, tables: str, work: str) -> DataFrame:
-    """Windowed hours past the cursor to bronze, then commit the cursor.
-
-    Bronze is partitioned by date, hour and the batch id of this run, so a
-    rerun after a failure replaces exactly its own earlier output.
-    """
-    log = _start_log(spark, tables, work)
+def _land_hourly(spark: SparkSession, tables: str, work: str) -> Batch:
+    """Windowed hours past the cursor, stored in bronze by date and hour; the cursor is still to be committed."""
+    log = cursor_log(spark, tables, work)
     cursor = log.current(HOURLY_TABLE)
-    batch_id = log.next_batch_id()
     windowed = _explode(spark, tables, True,
                         ["fetch_id", "requested_at", F.col("doc.location").alias("loc")])
-    delta = (_bronze_rows(windowed).where(incremental.past("time", cursor.last_value))
-             .withColumn("batch_id", F.lit(batch_id)))
-    from aguacero.plans.common import store_and_commit
-    stored = store_and_commit(spark, log, delta, f"{work}/bronze/hourly", HOURLY_TABLE,
-                              cursor.incremental_column, "time", BRONZE_SCHEMA,
-                              ["update_date", "update_hour", "batch_id"])
-    return stored.select(*BRONZE_COLUMNS)
+    delta = _bronze_rows(windowed).where(incremental.past("time", cursor.last_value))
+    return store_batch(spark, log, cursor, delta, f"{work}/bronze/hourly", "time",
+                       BRONZE_SCHEMA,
+                       ["update_date", "update_hour"])
 
 
 def history_to_bronze(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Windowed hours past the stored cursor, landed in bronze by date and hour."""
-    return _land_hourly(spark, tables, _work(spark, work, "history_to_bronze"))
+    batch = _land_hourly(spark, tables, _work(spark, work, "history_to_bronze"))
+    return stored_and_committed(batch).select(*BRONZE_COLUMNS)
 
 
 def clean_hourly(bronze: DataFrame) -> DataFrame:
@@ -238,17 +226,30 @@ def clean_hourly(bronze: DataFrame) -> DataFrame:
                        F.hour("time").cast("tinyint").alias("hora"), *MEASURE_RENAMES)
 
 
-def _silver_hourly(spark: SparkSession, tables: str, work: str) -> DataFrame:
-    bronze = _land_hourly(spark, tables, work)
-    path = f"{work}/silver/hourly"
-    lake.write_partitioned(clean_hourly(bronze), path, ["fecha", "hora"])
-    return lake.read_zone(spark, path, SILVER_SCHEMA).select(
-        *[c.split(" ")[0] for c in SILVER_SCHEMA.split(", ")])
+def publish_silver(spark: SparkSession, batch: Batch, work: str) -> DataFrame:
+    """The latest hour per place over all runs, stored by date and hour as a version of its own.
+
+    Only the version of the run before and this run's rows are read, so the cost does not
+    grow with the history.  A repeated run replaces its own version.
+    """
+    path, names = f"{work}/silver/hourly", [c.split(" ")[0] for c in SILVER_SCHEMA.split(", ")]
+    rows = clean_hourly(batch.rows)
+    before = [b for b in lake.batches(spark, path) if b < batch.id]
+    if before:
+        known = lake.read_zone(spark, f"{path}/batch_id={before[-1]}", SILVER_SCHEMA).select(*names)
+        both = rows.withColumn("newer", F.lit(1)).unionByName(known.withColumn("newer", F.lit(0)))
+        rows = latest.latest_per_key(both, ["localidad"], [F.col(c) for c in ("fecha", "hora", "newer")])
+    lake.write_partitioned(rows.select(*names), f"{path}/batch_id={batch.id}", ["fecha", "hora"], whole=True)
+    return lake.read_zone(spark, f"{path}/batch_id={batch.id}", SILVER_SCHEMA).select(*names)
 
 
 def hourly_bronze_to_silver(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Clean hourly bronze to one latest hour per place; publish silver by date and hour."""
-    return _silver_hourly(spark, tables, _work(spark, work, "hourly_bronze_to_silver"))
+    work = _work(spark, work, "hourly_bronze_to_silver")
+    batch = _land_hourly(spark, tables, work)
+    silver = publish_silver(spark, batch, work)
+    batch.commit()
+    return silver
 
 
 def serving_hourly(spark: SparkSession, tables: str, work: str) -> ServingTable:
@@ -269,43 +270,60 @@ def _id_order() -> list:
     return [F.col("localidad").asc_nulls_first(), F.col("fecha").asc(), F.col("hora").asc()]
 
 
+def _serve_hourly(spark: SparkSession, tables: str, work: str, new_only: bool = False) -> tuple[ServingTable, DataFrame]:
+    """One run: bronze, silver, an append of the run's own latest hours, and then the cursor.
+
+    Every step before the commit writes under the batch's name, so a run repeated after a
+    stop replaces what the stopped one wrote and serves no row twice.
+    """
+    batch = _land_hourly(spark, tables, work)
+    publish_silver(spark, batch, work)
+    table, name = serving_hourly(spark, tables, work), f"after_{batch.id}"
+    rows = served_rows(clean_hourly(batch.rows))
+    if new_only:
+        rows = combine.new_keys_only(rows, table.read(without=name), NATURAL_KEY)
+    appended = table.append(rows, _id_order(), name)
+    batch.commit()
+    return table, appended
+
+
 def hourly_history_run(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """One hourly run: bronze past the cursor, silver, and an append to serving.
 
     Returns the appended serving rows, read back with their new ids.
     """
-    work = _work(spark, work, "hourly_history_run")
-    silver = _silver_hourly(spark, tables, work)
-    table = serving_hourly(spark, tables, work)
-    first, last = table.append(served_rows(silver), _id_order())
-    return table.read().where(F.col("id").between(first, last))
+    return _serve_hourly(spark, tables, _work(spark, work, "hourly_history_run"))[1]
+
+
+def consecutive_history_runs(spark: SparkSession, tables: str, work: str | None = None,
+                             first_until: dt.datetime = dt.datetime(2024, 6, 23, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Two hourly runs on one work folder, the second going on from the first one's cursor and tables.
+
+    The first run sees the responses requested before ``first_until``, the second all.
+    Returns the rows that each appended to the serving table.
+    """
+    work = _work(spark, work, "consecutive_history_runs")
+    early = f"{work}/first_run_source"
+    for name in ("cursor_log", "served_hourly"):
+        read_table(spark, tables, name).write.mode("overwrite").parquet(table_path(early, name))
+    read_table(spark, tables, HOURLY_TABLE).where(F.col("requested_at") < F.lit(first_until)) \
+        .write.mode("overwrite").parquet(table_path(early, HOURLY_TABLE))
+    first, second = (_serve_hourly(spark, source, work)[1].select(F.lit(run).alias("run"), "*")
+                     for run, source in ((1, early), (2, tables)))
+    return first.unionByName(second)
 
 
 def serve_hourly_append(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Append silver hours to the serving table with new ids; return the whole table."""
-    work = _work(spark, work, "serve_hourly_append")
-    silver = _silver_hourly(spark, tables, work)
-    table = serving_hourly(spark, tables, work)
-    table.append(served_rows(silver), _id_order())
-    return table.read()
+    return _serve_hourly(spark, tables, _work(spark, work, "serve_hourly_append"))[0].read()
 
 
 NATURAL_KEY = ["localidad", "fecha", "hora"]
 
 
-def append_new_only(table: ServingTable, rows: DataFrame) -> tuple[int, int]:
-    """Append the rows whose natural key is not served yet (null equals null)."""
-    fresh = combine.new_keys_only(rows, table.read(), NATURAL_KEY)
-    return table.append(fresh, _id_order())
-
-
 def serve_hourly_append_new_only(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Append only silver hours whose natural key is not served; return those rows."""
-    work = _work(spark, work, "serve_hourly_append_new_only")
-    silver = _silver_hourly(spark, tables, work)
-    table = serving_hourly(spark, tables, work)
-    first, last = append_new_only(table, served_rows(silver))
-    return table.read().where(F.col("id").between(first, last))
+    return _serve_hourly(spark, tables, _work(spark, work, "serve_hourly_append_new_only"), new_only=True)[1]
 
 
 def hourly_partition_rewrite(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
@@ -459,7 +477,7 @@ def successive_runs_replay(spark: SparkSession, tables: str, work: str | None =
     """Every run's delta under the cursor earlier runs left; one cursor entry per non-empty run."""
     work = _work(spark, work, "successive_runs_replay")
     rated, runs = _replay(spark, tables)
-    log = _start_log(spark, tables, work)
+    log = cursor_log(spark, tables, work)
     first = log.next_batch_id()
     moved = runs.where(F.col("cursor_after") > F.col("cursor_before"))
     entries = dense_ordinal(moved, [F.col("run_start").asc(), F.col("run_id").asc()], "_ord").select(

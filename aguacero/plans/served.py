@@ -14,31 +14,13 @@ from aguacero.sources.tables import SCHEMAS, read_table, table_path
 NATURAL_KEY = ["localidad", "fecha", "hora"]
 
 
-def serving_table_scan(spark: SparkSession, tables: str, ranges: int = 8) -> DataFrame:
-    """Read the serving table as ``ranges`` disjoint id ranges read in parallel.
+def serving_table_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Read the whole serving table in one parallel scan.
 
-    Bounds come from the id column's minimum and maximum; each range is a
-    half-open interval except the last, so every row is read exactly once
-    however the ranges fall.  Over JDBC the same split is what
-    ``sources.jdbc.read_in_id_ranges`` sends to the database.
+    Spark splits the files by size.  From a database, ``sources.jdbc.read_in_id_ranges``
+    reads the same rows in ranges of ``id``.
     """
-    full = read_table(spark, tables, "served_hourly")
-    lo, hi = full.agg(F.min("id"), F.max("id")).first()
-    if lo is None:
-        return full
-    step = max(1, -(-(hi - lo + 1) // ranges))
-    parts = []
-    for i in range(ranges):
-        a = lo + i * step
-        if a > hi:
-            break
-        b = a + step
-        parts.append(read_table(spark, tables, "served_hourly")
-                     .where((F.col("id") >= a) & (F.col("id") < b)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return read_table(spark, tables, "served_hourly")
 
 
 def dedupe_served(served: DataFrame) -> DataFrame:

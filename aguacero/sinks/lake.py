@@ -14,10 +14,13 @@ from pyspark.sql import types as T
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                      mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet under ``path``, partitioned by ``partition_by``."""
+                      whole: bool = False) -> None:
+    """Write ``df`` as Parquet under ``path``, partitioned by ``partition_by``.
+
+    Only the partitions it touches are replaced, or everything below ``path`` if ``whole``.
+    """
     out = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
-    writer = out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -29,5 +32,19 @@ def read_zone(spark: SparkSession, path: str, schema: T.StructType | str) -> Dat
 
 
 def write_quarantine(df: DataFrame, path: str) -> None:
-    """Store rows set aside by a job, for inspection and replay."""
-    write_partitioned(df, path, None, mode="append")
+    """Store the rows a job set aside, in place of those of its earlier run on the same input."""
+    write_partitioned(df, path, whole=True)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished; a folder left by a stopped one does not count."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
+def batches(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the complete ``batch_id=...`` folders below ``path``, ascending."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    return sorted(int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id=") and is_complete(spark, f"{path}/{n}"))

@@ -2,13 +2,16 @@
 
 A table lives at ``path`` as ``v000001``, ``v000002``, ... folders; readers
 use the highest complete one (it has a ``_SUCCESS`` marker).  Appends add
-files to the current version in one Spark job; a replace writes the next
-version, so the previous one stays readable until the new one is complete.
+a batch folder to the current version in one Spark job; a replace writes the
+next version, so the previous one stays readable until the new one is complete.
+A repeated append of the same batch replaces it.
 New ids are the current maximum plus a dense ordinal of the appended rows.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +25,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _versions(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[int]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -30,11 +33,15 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if name.startswith("v") and name[1:].isdigit() and fs.exists(
-                spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
             found.append(int(name[1:]))
     return sorted(found)
 
 
+#: The batch that holds the rows a version starts with.
+FIRST = "first"
+
+
 class ServingTable:
     """A serving table with an ``id`` surrogate key."""
 
@@ -48,8 +55,12 @@ class ServingTable:
     def _version_path(self, v: int) -> str:
         return f"{self.path}/v{v:06d}"
 
+    def _start_version(self, v: int, rows: DataFrame) -> None:
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]) \
+            .write.mode("overwrite").parquet(f"{self._version_path(v)}/batch={FIRST}")
+
     def version(self) -> int | None:
-        vs = _versions(self.spark, self.path)
+        vs = _versions(self.spark, self.path, f"batch={FIRST}/_SUCCESS")
         return vs[-1] if vs else None
 
     def exists(self) -> bool:
@@ -60,37 +71,41 @@ class ServingTable:
         if self.exists():
             return False
         rows = initial if initial is not None else self.spark.createDataFrame([], self.schema)
-        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(self._version_path(1))
+        self._start_version(1, rows)
         return True
 
-    def read(self) -> DataFrame:
+    def read(self, without: str | None = None) -> DataFrame:
+        """All rows, or those of all batches but ``without``."""
         v = self.version()
         if v is None:
             raise FileNotFoundError(f"serving table {self.path} does not exist")
-        return self.spark.read.schema(self.schema).parquet(self._version_path(v))
+        fields = T.StructType([*self.schema, T.StructField("batch", T.StringType())])
+        rows = self.spark.read.schema(fields).parquet(self._version_path(v))
+        return (rows.where(F.col("batch") != without) if without else rows).select(*self.schema.fieldNames())
 
-    def max_id(self) -> int:
-        top = self.read().agg(F.max(self.id_column)).first()[0]
+    def max_id(self, without: str | None = None) -> int:
+        top = self.read(without).agg(F.max(self.id_column)).first()[0]
         return int(top or 0)
 
-    def with_new_ids(self, rows: DataFrame, order: list[Column]) -> DataFrame:
+    def with_new_ids(self, rows: DataFrame, order: list[Column], without: str | None = None) -> DataFrame:
         """``rows`` (without ids) with ids above the current maximum, dense in ``order``."""
-        start = self.max_id()
+        start = self.max_id(without)
         numbered = dense_ordinal(rows, order, "_ord")
         cols = [(F.col("_ord") + F.lit(start + 1)).cast(self.schema[self.id_column].dataType)
                 .alias(self.id_column) if c == self.id_column else
                 F.col(c).cast(self.schema[c].dataType).alias(c) for c in self.schema.fieldNames()]
         return numbered.select(*cols)
 
-    def append(self, rows: DataFrame, order: list[Column]) -> tuple[int, int]:
-        """Append ``rows`` with new ids in one write; return the id range written."""
-        start = self.max_id()
-        with_ids = self.with_new_ids(rows, order).checkpoint(eager=True)
-        with_ids.write.mode("append").parquet(self._version_path(self.version()))
-        return start + 1, start + with_ids.count()
+    def append(self, rows: DataFrame, order: list[Column], batch: str | None = None) -> DataFrame:
+        """Append ``rows`` with new ids and return them, read back.
+
+        A named batch takes the place of an earlier, perhaps unfinished, append of that name.
+        """
+        name = batch or uuid4().hex
+        folder = f"{self._version_path(self.version())}/batch={name}"
+        self.with_new_ids(rows, order, name).write.mode("overwrite").parquet(folder)
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def replace(self, rows: DataFrame) -> None:
         """Write ``rows`` (ids included) as the next version."""
-        v = self.version() or 0
-        rows.select(*[F.col(c).cast(self.schema[c].dataType) for c in self.schema.fieldNames()]) \
-            .write.mode("errorifexists").parquet(self._version_path(v + 1))
+        self._start_version((self.version() or 0) + 1, rows)

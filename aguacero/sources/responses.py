@@ -58,8 +58,8 @@ def is_good(status: str = "status") -> Column:
 
 
 def good_current(df: DataFrame) -> DataFrame:
-    """Distinct good current responses with their parsed ``doc``."""
-    return with_body(distinct_fetches(df)).where(is_good())
+    """Good current responses with their parsed ``doc``; copies are left in."""
+    return with_body(df).where(is_good())
 
 
 def outcome() -> Column:
@@ -73,8 +73,8 @@ def outcome() -> Column:
 
 def fetch_outcomes(df: DataFrame) -> DataFrame:
     """Every distinct fetch with its outcome, key, status and error."""
-    return (with_body(distinct_fetches(df))
-            .select("fetch_id", "q", "requested_at", "status", outcome().alias("outcome"), "error"))
+    return (with_body(df)
+            .select("fetch_id", "q", "requested_at", "status", outcome().alias("outcome"), "error").distinct())
 
 
 def history_failure() -> Column:

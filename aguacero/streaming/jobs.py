@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aguacero.operators import incremental, latest
 from aguacero.plans import current, hourly
-from aguacero.plans.common import work_folder
+from aguacero.plans.common import cursor_log, work_folder
 from aguacero.sinks import lake
 from aguacero.sinks.serving import _versions
 from aguacero.sources import responses
@@ -34,7 +34,7 @@ def start_cursor(spark: SparkSession, work: str, tables: str, table: str) -> inc
     same mark even after later batches have advanced the live cursor.
     """
     path = f"{work}/stream_start_cursor"
-    if _exists(spark, path):
+    if lake.is_complete(spark, path):
         return incremental.lookup(spark.read.schema(SCHEMAS["cursor_log"]).parquet(path), table)
     log = read_table(spark, tables, "cursor_log")
     cursor = incremental.lookup(log, table)
@@ -65,10 +65,7 @@ def history_ingest_stream(spark: SparkSession, tables: str, work: str | None = N
     """
     work = work_folder(spark, work, "history_ingest_stream")
     cursor = start_cursor(spark, work, tables, hourly.HOURLY_TABLE)
-    log_path = f"{work}/cursor_log"
-    if not _exists(spark, log_path):
-        incremental.CursorLog.start(spark, log_path, read_table(spark, tables, "cursor_log"))
-    log = incremental.CursorLog(spark, log_path)
+    log = cursor_log(spark, tables, work)
     bronze = f"{work}/bronze/hourly"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
