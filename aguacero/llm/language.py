@@ -90,16 +90,17 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))
     sample.sort(key=lambda r: (r.lang, bytes(r.bits)))
     languages = sorted({r.lang for r in sample})
-    texts = _normalised(np.unpackbits(np.frombuffer(b"".join(r.bits for r in sample), np.uint8).reshape(len(sample), -1),
-                                      axis=1).astype(np.float32))
+    bits = np.frombuffer(b"".join(r.bits for r in sample), np.uint8).reshape(len(sample), -1)
+    texts_at = lambda rows: _normalised(np.unpackbits(bits[rows], axis=1).astype(np.float32))
     of = np.array([languages.index(r.lang) for r in sample])
-    marks = texts[np.concatenate([np.flatnonzero(of == k)[:LANDMARKS] for k in range(len(languages))])]
+    marks = texts_at(np.concatenate([np.flatnonzero(of == k)[:LANDMARKS] for k in range(len(languages))]))
+    similar = np.concatenate([texts_at(slice(at, at + 64)) @ marks.T for at in range(0, len(sample), 64)])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     kept = values > 1e-6 * values.max()
     whitening = vectors[:, kept] / np.sqrt(values[kept])
-    features = (texts @ marks.T) @ whitening
+    features = similar @ whitening
     targets = np.where(of[:, None] == np.arange(len(languages)), 1.0, -1.0)
-    ridge = RIDGE * len(texts) * np.eye(features.shape[1])
+    ridge = RIDGE * len(sample) * np.eye(features.shape[1])
     regression = np.linalg.solve(features.T @ features + ridge, features.T @ targets)
     return LanguageModel(languages, (marks.T @ (whitening @ regression)).astype(np.float32))
 
