@@ -177,6 +177,29 @@ def current_conditions_run(spark: SparkSession, tables: str, work: str | None =
     return table.append(silver.withColumn("id", F.lit(None).cast("bigint")), [F.col("localidad").asc()])
 
 
+def served_current_merge(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
+    """Upsert the latest snapshot row per place into the serving table; return the merged table.
+
+    A served place is renewed unless its observation is later than the incoming one; a new
+    place gets a new id.  Merging the same responses again changes nothing.
+    """
+    work = _work(spark, work, "served_current_merge")
+    table = ServingTable(spark, f"{work}/serving/served_current", SCHEMAS["served_current"])
+    table.create_if_absent(read_table(spark, tables, "served_current"))
+    path = f"{work}/incoming/current"
+    lake.write_partitioned(clean_snapshot(snapshot_rows(spark, tables)), path, whole=True)
+    incoming, served = lake.read_zone(spark, path, SILVER_SCHEMA), table.read()
+    new = incoming.select(F.col("localidad").alias("_place"), F.struct("*").alias("_new"))
+    renew = F.col("_new").isNotNull() & (F.col("local_time").isNull() | (F.col("local_time") <= F.col("_new.local_time")))
+    values = [c for c in columns_of(SILVER_SCHEMA) if c != "localidad"]
+    updated = served.join(new, served["localidad"] == new["_place"], "left").select(
+        "id", "localidad", *[F.when(renew, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in values])
+    inserts = incoming.join(served.select("localidad"), "localidad", "left_anti")
+    table.replace(updated.unionByName(table.with_new_ids(inserts.withColumn("id", F.lit(None).cast("bigint")),
+                                                         [F.col("localidad").asc()])))
+    return table.read()
+
+
 def fetch_outcome_split(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Classify every distinct current response; store failures in a quarantine."""
     work = _work(spark, work, "fetch_outcome_split")

@@ -10,6 +10,7 @@ high-water mark.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from aguacero.plans.common import Batch, cursor_log, store_batch, stored_and_com
 from aguacero.sinks import lake
 from aguacero.sinks.serving import ServingTable
 from aguacero.sources import responses
-from aguacero.sources.tables import SCHEMAS, read_table, table_path
+from aguacero.sources.tables import SCHEMAS, read_history, read_table, table_path
 
 HOURLY_TABLE = "history_fetches"
 
@@ -54,9 +55,10 @@ MEASURE_RENAMES = {"temp_c": "temp_c", "presion_mb": "pressure_mb", "precip_mm":
 
 # -- unnesting ---------------------------------------------------------------
 
-def answered(spark: SparkSession, tables: str) -> DataFrame:
-    """History responses that carry a document."""
-    return read_table(spark, tables, HOURLY_TABLE).where(F.col("doc").isNotNull())
+def answered(spark: SparkSession, tables: str, fields: Sequence[str] | None = None) -> DataFrame:
+    """History responses that carry a document, read whole or with only the given fields of its hours."""
+    history = read_table(spark, tables, HOURLY_TABLE) if fields is None else read_history(spark, tables, fields)
+    return history.where(F.col("doc").isNotNull())
 
 
 def with_window(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -70,8 +72,9 @@ def _hour_rows(df: DataFrame) -> DataFrame:
                      *nested.hour_columns())
 
 
-def _explode(spark: SparkSession, tables: str, windowed: bool, parent: list[str | Column]) -> DataFrame:
-    docs = answered(spark, tables)
+def _explode(spark: SparkSession, tables: str, windowed: bool, parent: list[str | Column],
+             fields: Sequence[str] | None = None) -> DataFrame:
+    docs = answered(spark, tables, fields)
     if windowed:
         docs = with_window(spark, docs)
         keep = nested.in_window(F.col("window_start"), F.col("window_end"))
@@ -83,14 +86,18 @@ def _parent() -> list:
     return ["fetch_id", "run_id", "requested_at", F.col("doc.location.name").alias("localidad")]
 
 
-def all_hours(spark: SparkSession, tables: str) -> DataFrame:
+#: Fields of an hour entry that the unnested rows show.
+SHOWN_FIELDS = (*nested.HOUR_VALUE_COLUMNS, "condition")
+
+
+def all_hours(spark: SparkSession, tables: str, fields: Sequence[str] = SHOWN_FIELDS) -> DataFrame:
     """Every first-day hour entry, with its parent fetch, place and parsed time."""
-    return _explode(spark, tables, False, _parent())
+    return _explode(spark, tables, False, _parent(), fields)
 
 
-def windowed_hours(spark: SparkSession, tables: str) -> DataFrame:
+def windowed_hours(spark: SparkSession, tables: str, fields: Sequence[str] = SHOWN_FIELDS) -> DataFrame:
     """First-day hour entries inside their fetch's extraction window."""
-    return _explode(spark, tables, True, _parent())
+    return _explode(spark, tables, True, _parent(), fields)
 
 
 def unnest_all_hours(spark: SparkSession, tables: str) -> DataFrame:
@@ -118,7 +125,7 @@ def first_day_hour_counts(spark: SparkSession, tables: str) -> DataFrame:
     hours = first["hour"]
     has_first = first.isNotNull()
     times_ = F.filter(F.transform(hours, lambda h: h["time"]), lambda t: t.isNotNull())
-    return answered(spark, tables).select(
+    return answered(spark, tables, ()).select(
         "fetch_id",
         F.coalesce(F.size(days), F.lit(0)).cast("int").alias("days"),
         times.parse_date(first["date"]).alias("first_date"),
@@ -342,15 +349,20 @@ def hourly_partition_rewrite(spark: SparkSession, tables: str, work: str | None
 
 # -- revisions, corrections, reconciliation -----------------------------------
 
-def latest_revisions(spark: SparkSession, tables: str) -> DataFrame:
-    """The most recent fetched value of each (place, date, hour), with its revision count."""
-    hours = all_hours(spark, tables).where(F.col("localidad").isNotNull() & F.col("time").isNotNull())
+def latest_revisions(spark: SparkSession, tables: str, **also: Column) -> DataFrame:
+    """The most recent fetched value of each (place, date, hour), with its revision count.
+
+    ``also`` adds columns computed from the chosen hour entry ``h`` and its fetch.
+    """
+    fields = (*MEASURE_RENAMES.values(), *(["time_epoch"] if also else []))
+    hours = all_hours(spark, tables, fields).where(F.col("localidad").isNotNull() & F.col("time").isNotNull())
     rows = hours.select("localidad", times.date_part("time").alias("fecha"),
                         times.hour_part("time").alias("hora"), "requested_at", "fetch_id",
-                        "hour_pos", *[F.col(f"h.{src}").alias(dst) for dst, src in MEASURE_RENAMES.items()])
+                        "hour_pos", *[F.col(f"h.{src}").alias(dst) for dst, src in MEASURE_RENAMES.items()],
+                        *[value.alias(name) for name, value in also.items()])
     kept = latest.latest_per_key(rows, NATURAL_KEY, [F.col("requested_at"), F.col("fetch_id"),
                                                      F.col("hour_pos")], count_as="revisions")
-    return kept.select(*NATURAL_KEY, *MEASURE_RENAMES, "revisions")
+    return kept.select(*NATURAL_KEY, *MEASURE_RENAMES, *also, "revisions")
 
 
 def hourly_latest_revision(spark: SparkSession, tables: str) -> DataFrame:
@@ -416,7 +428,7 @@ def missing_hours_report(spark: SparkSession, tables: str) -> DataFrame:
     Hours are folded into a 24-bit mask per (place, day) with ``bit_or``, a
     fixed-size partial aggregate, so a busy place costs the same as any other.
     """
-    hours = all_hours(spark, tables).where(F.col("localidad").isNotNull() & F.col("time").isNotNull())
+    hours = all_hours(spark, tables, ()).where(F.col("localidad").isNotNull() & F.col("time").isNotNull())
     masks = hours.groupBy("localidad", times.date_part("time").alias("fecha")).agg(
         F.bit_or(F.expr("shiftleft(1, hour(time))")).alias("mask"))
     missing = F.expr("filter(sequence(0, 23), h -> ((mask >> h) & 1) = 0)")
@@ -434,7 +446,7 @@ def run_delta_counts(spark: SparkSession, tables: str) -> DataFrame:
     ``size(filter(...))``; no hour row is materialized.
     """
     cursor = incremental.lookup(read_table(spark, tables, "cursor_log"), HOURLY_TABLE)
-    fetches = with_window(spark, read_table(spark, tables, HOURLY_TABLE))
+    fetches = with_window(spark, read_history(spark, tables, ()))
     entries = F.filter(nested.indexed_hours(), nested.in_window(F.col("window_start"), F.col("window_end")))
     past = F.filter(entries, lambda e: e["time"] > times.literal(cursor.last_value))
     per_fetch = fetches.select(
@@ -467,7 +479,7 @@ def run_cursors(spark: SparkSession, tables: str, hours: DataFrame, start) -> Da
 
 def _replay(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     cursor = incremental.lookup(read_table(spark, tables, "cursor_log"), HOURLY_TABLE)
-    hours = windowed_hours(spark, tables).select("run_id", "fetch_id", "hour_pos", "localidad", "time")
+    hours = windowed_hours(spark, tables, ()).select("run_id", "fetch_id", "hour_pos", "localidad", "time")
     runs = run_cursors(spark, tables, hours, cursor.last_value)
     rated = hours.join(runs.select("run_id", "cursor_before"), "run_id")
     return rated, runs
@@ -508,7 +520,7 @@ def ordinal_full_outer_join(spark: SparkSession, tables: str) -> DataFrame:
     left = unnest_hours_in_window(spark, tables).select(
         "requested_at", "fetch_id", "hour_pos", F.col("fetch_id").alias("hour_fetch_id"),
         F.col("time").alias("hour_time"))
-    right = answered(spark, tables).select(
+    right = answered(spark, tables, ()).select(
         F.col("requested_at").alias("r_requested_at"), F.col("fetch_id").alias("parent_fetch_id"),
         F.col("doc.location.name").alias("parent_name"))
     joined = _ofoj(left, [F.col("requested_at"), F.col("fetch_id"), F.col("hour_pos")],

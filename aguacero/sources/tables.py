@@ -6,18 +6,25 @@ keeps types stable (a place named ``007`` stays text, an hour stays ``INT``).
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-HOUR_ENTRY_DDL = (
-    "struct<time_epoch: bigint, time: string, temp_c: double, is_day: int, "
-    "condition: struct<text: string, code: int>, wind_kph: double, pressure_mb: double, "
-    "precip_mm: double, humidity: double, cloud: int, feelslike_c: double, chance_of_rain: int>")
+HOUR_FIELDS = {
+    "time_epoch": "bigint", "time": "string", "temp_c": "double", "is_day": "int",
+    "condition": "struct<text: string, code: int>", "wind_kph": "double", "pressure_mb": "double",
+    "precip_mm": "double", "humidity": "double", "cloud": "int", "feelslike_c": "double", "chance_of_rain": "int"}
+
+
+def _entry(names: Iterable[str]) -> str:
+    return "struct<" + ", ".join(f"{name}: {HOUR_FIELDS[name]}" for name in names) + ">"
+
 
 HISTORY_DOC_DDL = (
     "struct<location: struct<name: string, region: string, country: string, lat: double, "
     "lon: double, localtime: string>, forecast: struct<forecastday: array<struct<"
     "date: string, date_epoch: bigint, day: struct<maxtemp_c: double, mintemp_c: double, "
-    "avgtemp_c: double, condition: struct<text: string>>, hour: array<" + HOUR_ENTRY_DDL + ">>>>>")
+    "avgtemp_c: double, condition: struct<text: string>>, hour: array<" + _entry(HOUR_FIELDS) + ">>>>>")
 
 SCHEMAS: dict[str, str] = {
     # request keys
@@ -56,3 +63,15 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def read_history(spark: SparkSession, folder: str, fields: Iterable[str]) -> DataFrame:
+    """``history_fetches`` with only the place name, the dates, and the time and ``fields`` of each hour.
+
+    Expressions over whole hour entries keep Spark from pruning the document, so the
+    declared schema does it: no other field is read from the files.
+    """
+    doc = ("doc struct<location: struct<name: string>, forecast: struct<forecastday: array<struct<"
+           "date: string, hour: array<" + _entry(["time", *fields]) + ">>>>>")
+    schema = SCHEMAS["history_fetches"].replace("doc " + HISTORY_DOC_DDL, doc)
+    return spark.read.schema(schema).parquet(table_path(folder, "history_fetches"))
