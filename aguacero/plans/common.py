@@ -19,6 +19,11 @@ def work_folder(spark: SparkSession, work: str | None, job: str) -> str:
     return work or new_run_folder(spark, job)
 
 
+def active_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """The distinct request keys in use, exactly as written."""
+    return read_table(spark, tables, "places").where(F.col("active")).select("q").distinct()
+
+
 class Batch(NamedTuple):
     """One run's stored rows, and the step that moves the cursor past them."""
     id: int

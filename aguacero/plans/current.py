@@ -78,11 +78,15 @@ def snapshot_rows(spark: SparkSession, tables: str, columns: list[str] | None =
 
 
 def _land_snapshot(spark: SparkSession, tables: str, work: str) -> DataFrame:
-    raw = read_table(spark, tables, "current_fetches")
-    # De-duplicated, parsed responses feed two writes; keep them between the
-    # two instead of de-duplicating and parsing twice.  Lost blocks are
-    # recomputed from the scan.
-    staged = (responses.with_body(responses.distinct_fetches(raw))
+    return land_snapshot(responses.distinct_fetches(read_table(spark, tables, "current_fetches")), work)
+
+
+def land_snapshot(fetches: DataFrame, work: str) -> DataFrame:
+    """Raw current responses, one row per fetch, to snapshot bronze; failures go to quarantine."""
+    spark = fetches.sparkSession
+    # Parsed responses feed two writes; keep them between the two instead of
+    # parsing twice.  Lost blocks are recomputed from the scan.
+    staged = (responses.with_body(fetches)
               .withColumn("_good", F.coalesce(responses.is_good(), F.lit(False)))
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:

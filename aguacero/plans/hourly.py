@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from aguacero.functions import times
 from aguacero.operators import clean, combine, incremental, latest, nested
 from aguacero.operators.ordinal import dense_ordinal, ordinal_full_outer_join as _ofoj
-from aguacero.plans.common import Batch, cursor_log, store_batch, stored_and_committed, work_folder as _work
+from aguacero.plans.common import Batch, active_keys, cursor_log, store_batch, stored_and_committed, work_folder as _work
 from aguacero.sinks import lake
 from aguacero.sinks.serving import ServingTable
 from aguacero.sources import responses
@@ -165,8 +165,7 @@ def history_request_keys(spark: SparkSession, tables: str,
     """
     start, end = times.window_bounds_for(as_of)
     dates = F.sequence(F.lit(start.date()), F.lit(end.date()))
-    keys = read_table(spark, tables, "places").where(F.col("active")).select("q").distinct()
-    return keys.select("q", F.explode(dates).alias("dt"))
+    return active_keys(spark, tables).select("q", F.explode(dates).alias("dt"))
 
 
 def history_failure_quarantine(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
@@ -349,6 +348,10 @@ def hourly_partition_rewrite(spark: SparkSession, tables: str, work: str | None
 
 # -- revisions, corrections, reconciliation -----------------------------------
 
+REVISION_SCHEMA = ("localidad string, fecha date, hora int, temp_c double, presion_mb double, precip_mm double, "
+                   "humedad double, revisions bigint")
+
+
 def latest_revisions(spark: SparkSession, tables: str, **also: Column) -> DataFrame:
     """The most recent fetched value of each (place, date, hour), with its revision count.
 
@@ -388,7 +391,10 @@ def served_hourly_merge(spark: SparkSession, tables: str, work: str | None = Non
     work = _work(spark, work, "served_hourly_merge")
     table = serving_hourly(spark, tables, work)
     served = table.read()
-    delta = latest_revisions(spark, tables)
+    # Both the updates and the inserts need the revisions; they are worked out once.
+    incoming = f"{work}/incoming/hourly"
+    lake.write_partitioned(latest_revisions(spark, tables), incoming, whole=True)
+    delta = lake.read_zone(spark, incoming, REVISION_SCHEMA)
     updated = combine.keyed_update(served, delta, _match_delta(delta), {c: c for c in MEASURE_RENAMES})
     keyed = served.where(F.col("localidad").isNotNull() & F.col("fecha").isNotNull()
                          & F.col("hora").isNotNull())
@@ -458,37 +464,42 @@ def run_delta_counts(spark: SparkSession, tables: str) -> DataFrame:
         .withColumn("empty", F.col("past_cursor") == 0))
 
 
-def run_cursors(spark: SparkSession, tables: str, hours: DataFrame, start) -> DataFrame:
+def run_cursors(spark: SparkSession, tables: str, start: dt.datetime) -> DataFrame:
     """Per run: its start, the cursor before it and the cursor after it.
 
     Runs are taken by earliest request, ties by id.  Since a run's delta is
     its hours past the running cursor, the cursor after a run is the larger
     of the cursor before and the run's latest hour, so the cursor before a
     run is a running maximum over earlier runs - one row per run, a table
-    far smaller than the hours themselves.
+    far smaller than the hours themselves.  The latest hour of a fetch is
+    taken from its array, without a row per hour.
     """
-    runs = read_table(spark, tables, HOURLY_TABLE).groupBy("run_id").agg(
-        F.min("requested_at").alias("run_start"))
-    tops = hours.groupBy("run_id").agg(F.max("time").alias("run_top"))
+    fetches = with_window(spark, read_history(spark, tables, ()))
+    entries = F.filter(nested.indexed_hours(), nested.in_window(F.col("window_start"), F.col("window_end")))
+    runs = fetches.select("run_id", "requested_at", F.array_max(F.transform(entries, lambda e: e["time"])).alias("top")) \
+        .groupBy("run_id").agg(F.min("requested_at").alias("run_start"), F.max("top").alias("run_top"))
     order = Window.orderBy("run_start", "run_id")
     before = F.max("run_top").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    return (runs.join(tops, "run_id", "left")
-            .withColumn("cursor_before", F.greatest(times.literal(start), before))
-            .withColumn("cursor_after", F.greatest("cursor_before", "run_top")))
+    return (runs.withColumn("cursor_before", F.greatest(times.literal(start), before))
+            .withColumn("cursor_after", F.greatest("cursor_before", "run_top"))
+            .select("run_id", "run_start", "cursor_before", "cursor_after"))
 
 
-def _replay(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+def _replay(spark: SparkSession, tables: str, work: str) -> tuple[DataFrame, DataFrame]:
+    """Windowed hours with the cursor before their run, and the stored cursors of all runs."""
     cursor = incremental.lookup(read_table(spark, tables, "cursor_log"), HOURLY_TABLE)
+    path = f"{work}/run_cursors"
+    lake.write_partitioned(run_cursors(spark, tables, cursor.last_value), path, whole=True)
+    runs = lake.read_zone(spark, path, "run_id bigint, run_start timestamp, cursor_before timestamp_ntz, "
+                                       "cursor_after timestamp_ntz")
     hours = windowed_hours(spark, tables, ()).select("run_id", "fetch_id", "hour_pos", "localidad", "time")
-    runs = run_cursors(spark, tables, hours, cursor.last_value)
-    rated = hours.join(runs.select("run_id", "cursor_before"), "run_id")
-    return rated, runs
+    return hours.join(runs.select("run_id", "cursor_before"), "run_id"), runs
 
 
 def successive_runs_replay(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Every run's delta under the cursor earlier runs left; one cursor entry per non-empty run."""
     work = _work(spark, work, "successive_runs_replay")
-    rated, runs = _replay(spark, tables)
+    rated, runs = _replay(spark, tables, work)
     log = cursor_log(spark, tables, work)
     first = log.next_batch_id()
     moved = runs.where(F.col("cursor_after") > F.col("cursor_before"))
@@ -504,7 +515,7 @@ def successive_runs_replay(spark: SparkSession, tables: str, work: str | None =
 def late_rows_report(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Windowed hours each run leaves out of its delta, with the reason; kept in a side table."""
     work = _work(spark, work, "late_rows_report")
-    rated, _ = _replay(spark, tables)
+    rated, _ = _replay(spark, tables, work)
     late = (rated.where(F.col("time").isNull() | (F.col("time") <= F.col("cursor_before")))
             .select("run_id", "fetch_id", "hour_pos", "localidad", "time", "cursor_before",
                     F.when(F.col("time").isNull(), "null_time").otherwise("not_after_cursor")

@@ -65,13 +65,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def history_document(fields: Iterable[str]) -> str:
+    """Type of a day-history document with only the place name, the dates, and the time and ``fields`` of each hour."""
+    return ("struct<location: struct<name: string>, forecast: struct<forecastday: array<struct<"
+            "date: string, hour: array<" + _entry(["time", *fields]) + ">>>>>")
+
+
 def read_history(spark: SparkSession, folder: str, fields: Iterable[str]) -> DataFrame:
-    """``history_fetches`` with only the place name, the dates, and the time and ``fields`` of each hour.
+    """``history_fetches`` with documents of the type :func:`history_document` gives.
 
     Expressions over whole hour entries keep Spark from pruning the document, so the
     declared schema does it: no other field is read from the files.
     """
-    doc = ("doc struct<location: struct<name: string>, forecast: struct<forecastday: array<struct<"
-           "date: string, hour: array<" + _entry(["time", *fields]) + ">>>>>")
-    schema = SCHEMAS["history_fetches"].replace("doc " + HISTORY_DOC_DDL, doc)
+    schema = SCHEMAS["history_fetches"].replace(HISTORY_DOC_DDL, history_document(fields))
     return spark.read.schema(schema).parquet(table_path(folder, "history_fetches"))
