@@ -27,6 +27,8 @@ BUCKETS = 1 << 16
 PER_LANGUAGE, LANDMARKS = 300, 60
 RIDGE = 1e-3
 UNDETERMINED = "und"
+#: The score of a text that speaks neither for nor against any language.
+NEUTRAL = 0.5
 #: Bytes handled at once, which bounds the memory that a long text takes.
 SEGMENT = 1 << 20
 
@@ -133,6 +135,18 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return out.select("row.*", "lang_pred", "lang_score")
 
 
+def least_score(labelled: DataFrame, model: LanguageModel) -> float:
+    """The score under which a text counts as written in none of the model's languages.
+
+    ``labelled`` holds texts with a known ``lang`` that the model has not learned from.  The
+    limit lies a quarter of the way from ``NEUTRAL`` to the score that 95 % of them exceed:
+    short texts stay, and a few wrongly labelled ones do not lower it.
+    """
+    scored = predict(labelled.filter("lang is not null").select("text"), model).filter(F.col("lang_pred") != UNDETERMINED)
+    usual = scored.agg(F.percentile_approx("lang_score", 0.05)).first()[0]
+    return NEUTRAL + max((usual or 0) - NEUTRAL, 0) / 4
+
+
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """The predicted language of every document, learned from two thirds of the labelled ones."""
     docs = corpus_table(spark, tables, "documents")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from aguacero.llm import (chat, decontamination, language, mixing, near_duplicates, neighbours, quality, sharding, tokens,
                           warc)
 from aguacero.llm.components import connected_components
@@ -172,6 +173,17 @@ def test_unseen_texts_get_their_language(spark):
     assert np.mean([r.lang == r.lang_pred for r in out]) > 0.97 and all(0 <= r.lang_score <= 1 for r in out)
 
 
+def test_only_known_languages_enter_the_corpus(spark):
+    """Languages are made up from letters; the junk is, too."""
+    of = {"aa": "abcdefgh", "bb": "abcdijkl", "cc": "éàüabcmn"}
+    known = [(" ".join(words(f"{lang}{i}", 40, letters)), lang) for lang, letters in of.items() for i in range(100)]
+    unknown = [(" ".join(words(f"no{i}", 40, letters)), None) for letters in ("aeopqrst", "бвгдежзи", "abcdefghijklmnopqrstuvwxyz") for i in range(10)]
+    docs = spark.createDataFrame(known + unknown, "text string, lang string")
+    kept = corpus_pipeline.in_known_language(spark, docs, "")
+    langs = [r.lang for r in kept.collect()]
+    assert kept.columns == docs.columns and None not in langs and len(langs) == len(known)
+
+
 def test_texts_without_letters_have_no_language(spark, odd):
     model = language.fit(odd)
     out = language.predict(odd, model).collect()
