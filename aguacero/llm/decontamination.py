@@ -45,15 +45,25 @@ def seeds(prefix: str = "w") -> Column:
     return F.array(*(F.xxhash64(F.lit(m), *(F.col(f"{prefix}{i}") for i in mask)) for m, mask in enumerate(MASKS)))
 
 
-def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
-    """``seed, item_id, b0, b1, ...`` of every distinct benchmark window.
+def benchmark_windows(benchmark: DataFrame) -> DataFrame:
+    """``item_id, passage, w0, w1, ...`` of every distinct window of each item; equal windows share ``passage``."""
+    words = [f"w{i}" for i in range(WINDOW)]
+    return word_windows(benchmark, "text", ["item_id"]).distinct().withColumn("passage", F.xxhash64(*words))
+
+
+def repeated_passages(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, passage, n`` for each document and benchmark window that it repeats.
 
-    A window that many items share is kept once, under the smallest item id.
+    A window that many items share is searched for once.
     """
     words = [f"w{i}" for i in range(WINDOW)]
-    windows = word_windows(benchmark, "text", ["item_id"]).groupBy(*words).agg(F.min("item_id").alias("item_id"))
-    return windows.select(F.explode(seeds()).alias("seed"), "item_id",
-                          *(F.col(w).alias(f"b{i}") for i, w in enumerate(words)))
+    known = small_side(stored(windows.select("passage", *words).distinct().select(
+        F.explode(seeds()).alias("seed"), "passage", *(F.col(w).alias(f"b{i}") for i, w in enumerate(words))), "benchmark_seeds"))
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    probes = word_windows(keyed, "text", ["doc_id", "text_hash"]).select("*", F.explode(seeds()).alias("seed"))
+    equal = sum(((F.col(f"w{i}") == F.col(f"b{i}")).cast("int") for i in range(WINDOW)), F.lit(0))
+    return (probes.join(known, "seed").filter(equal >= LEAST_EQUAL)
+            .groupBy("doc_id", "text_hash", "passage").agg(F.count(F.lit(1)).alias("n")))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -62,18 +72,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Texts and items under ``WINDOW`` words are too short to tell from chance and never
     match; null texts have no words.  Repeated rows give one result row.
     """
-    known = small_side(stored(benchmark_seeds(benchmark), "benchmark_seeds"))
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    windows = word_windows(keyed, "text", ["doc_id", "text_hash"])
-    probes = windows.select("*", F.explode(seeds()).alias("seed"))
-    equal = sum(((F.col(f"w{i}") == F.col(f"b{i}")).cast("int") for i in range(WINDOW)), F.lit(0))
-    return (probes.join(known, "seed").filter(equal >= LEAST_EQUAL)
-            .groupBy("doc_id", "text_hash", "item_id").agg(F.count(F.lit(1)).alias("n_matches")))
+    windows = stored(benchmark_windows(benchmark), "benchmark_windows")
+    items = small_side(windows.select("passage", "item_id"))
+    return (repeated_passages(docs, windows).join(items, "passage")
+            .groupBy("doc_id", "text_hash", "item_id").agg(F.sum("n").alias("n_matches")))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that share no window with the benchmark, unchanged."""
-    found = stored(contaminated(docs, benchmark).select(
+    windows = stored(benchmark_windows(benchmark), "benchmark_windows")
+    found = stored(repeated_passages(docs, windows).select(
         F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).distinct(), "contaminated")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_hash"))
     same = F.col("row_id").eqNullSafe(F.col("found_id")) & (F.col("row_hash") == F.col("found_hash"))

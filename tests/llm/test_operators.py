@@ -101,10 +101,18 @@ def test_passages_with_replaced_words_are_found(spark):
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(item)), (3, "too short"), (4, None)], "item_id long, text string")
     docs = docs_of(spark, texts)
     found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()}
-    assert found == {(0, 1), (1, 1), (5, 1)}
+    assert found == {(0, 1), (0, 2), (1, 1), (1, 2), (5, 1), (5, 2)}
     assert sorted(r.doc_id for r in decontamination.decontaminate(docs, benchmark).collect()) == [2, 3, 4, 6, 7]
 
 
+def test_items_that_share_a_passage_are_all_reported(spark):
+    shared, one, two = words(70, 14), words(71, 14), words(72, 14)
+    benchmark = spark.createDataFrame([(1, " ".join(one + shared)), (2, " ".join(shared + two)), (3, " ".join(two))], "item_id long, text string")
+    docs = docs_of(spark, [" ".join(words(73, 30) + shared + words(74, 30)), " ".join(two)])
+    out = {(r.doc_id, r.item_id): r.n_matches for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert set(out) == {(0, 1), (0, 2), (1, 2), (1, 3)} and out[1, 2] == out[1, 3]
+
+
 def test_some_mask_ignores_any_two_positions():
     for i in range(decontamination.WINDOW):
         for j in range(i):
