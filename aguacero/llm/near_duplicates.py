@@ -1,8 +1,9 @@
 """Near-duplicate texts by ProbMinHash, banding and exact verification.
 
-A text is the weighted set of its five-word shingles.  Every shingle is the source of a
-Poisson process whose arrivals fall into random signature slots; a slot keeps the shingle
-that arrives first.  Two texts agree in a slot with their probability Jaccard similarity.
+A text is the set of its five-word shingles.  Every shingle is the source of a Poisson
+process whose arrivals fall into random signature slots; a slot keeps the shingle that
+arrives first.  Two texts agree in a slot with their probability Jaccard similarity, which
+for shingles of equal weight is the Jaccard similarity that the exact comparison uses.
 Arrivals later than everything kept so far can change nothing, so most shingles stop after
 one draw.  Texts that agree in a whole band of slots are compared exactly.
 """
@@ -41,8 +42,8 @@ def _mix(x: np.ndarray, salt: int) -> np.ndarray:
     return x
 
 
-def shingles(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of consecutive texts: text index, shingle hash and number of occurrences.
+def shingles(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of consecutive texts: text index and shingle hash.
 
     A text of fewer than ``WIDTH`` words is one shingle; one without words has none.
     """
@@ -55,8 +56,8 @@ def shingles(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
         word = words[np.minimum(at + k, len(words) - 1)]
         hashes = _mix(hashes + np.where(left[at] > k, word, np.uint64(0)), k + 1)
     text = text[at]
-    _, index, counts = np.unique(hashes ^ _mix(text.astype(np.uint64), 99), return_index=True, return_counts=True)
-    return text[index], hashes[index], counts
+    _, index = np.unique(hashes ^ _mix(text.astype(np.uint64), 99), return_index=True)
+    return text[index], hashes[index]
 
 
 def prob_minhash(text: np.ndarray, elements: np.ndarray, weights: np.ndarray, texts: int, slots: int) -> np.ndarray:
@@ -78,9 +79,9 @@ def prob_minhash(text: np.ndarray, elements: np.ndarray, weights: np.ndarray, te
 
 
 def band_hashes(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """``BANDS`` hashes per text.  Repeats of a shingle raise its weight slowly, as its logarithm."""
-    text, elements, counts = shingles(words, lengths)
-    signature = prob_minhash(text, elements, 1 + np.log(counts), len(lengths), BANDS * ROWS)
+    """``BANDS`` hashes per text.  Repeats of a shingle do not count, as in the exact comparison."""
+    text, elements = shingles(words, lengths)
+    signature = prob_minhash(text, elements, np.ones(len(elements)), len(lengths), BANDS * ROWS)
     hashes = np.tile(np.arange(BANDS, dtype=np.uint64), (len(lengths), 1))
     for row in range(ROWS):
         hashes = _mix(hashes + signature[:, row::ROWS], row + 1)
@@ -115,7 +116,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, words, lengths in _blocks(batches):
-        text, elements, _ = shingles(words, lengths)
+        text, elements = shingles(words, lengths)
         order = np.argsort(text, kind="stable")
         yield pa.RecordBatch.from_arrays(
             [part.column("digest"), _lists(elements[order], np.bincount(text, minlength=len(lengths)))], ["digest", "shingles"])

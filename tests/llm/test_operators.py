@@ -141,6 +141,17 @@ def test_classes_equal_brute_force(spark):
     assert [r.class_id for r in sorted(out, key=lambda r: r.doc_id)] == expected
 
 
+def test_pairs_with_unequal_repeats_are_found(spark):
+    texts = []
+    for pair in range(60):
+        passage, rest = words(f"p{pair}", 34), words(f"r{pair}", 66)
+        texts += [" ".join(passage * 100 + rest), " ".join(passage * 2 + rest[:-9])]
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    assert all(0.8 <= len(a & b) / len(a | b) < 0.92 for a, b in zip(sets[::2], sets[1::2]))
+    out = near_duplicates.duplicate_classes(docs_of(spark, texts)).collect()
+    assert [r.class_id for r in sorted(out, key=lambda r: r.doc_id)] == [i - i % 2 for i in range(len(texts))]
+
+
 def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(1)
     elements = rng.integers(1, 2**63, 300).astype(np.uint64)
