@@ -113,6 +113,15 @@ def test_items_that_share_a_passage_are_all_reported(spark):
     assert set(out) == {(0, 1), (0, 2), (1, 2), (1, 3)} and out[1, 2] == out[1, 3]
 
 
+def test_short_items_are_found_whole(spark):
+    items = [words(80 + n, n) for n in (5, 6, 9, 11)]
+    benchmark = spark.createDataFrame([(len(i), " ".join(i)) for i in items], "item_id long, text string")
+    texts = [" ".join(words(190, 30) + i + words(191, 30)) for i in items] + [" ".join(words(192, 3) + items[1]), " ".join(items[2]), " ".join(items[3][:-1] + ["zzz"])]
+    docs = docs_of(spark, texts)
+    assert {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()} == {(1, 6), (2, 9), (3, 11), (4, 6), (5, 9)}
+    assert sorted(r.doc_id for r in decontamination.decontaminate(docs, benchmark).collect()) == [0, 6]
+
+
 def test_some_mask_ignores_any_two_positions():
     for i in range(decontamination.WINDOW):
         for j in range(i):
