@@ -78,15 +78,15 @@ def _bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang``; rows without a language or letters teach nothing.
 
-    Each language gives the ``per_language`` texts with the smallest hashes.  Only their
+    Each language gives the ``per_language`` different texts with the smallest hashes.  Only their
     n-gram bits (8 KB a text) reach Spark's driver, however long the texts are.
     """
-    rows = labelled.filter("lang is not null").select("lang", "text", F.xxhash64("text").alias("key"))
+    rows = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"[\p{L}\p{M}]")).select("lang", "text", F.xxhash64("text").alias("key"))
     order = Window.partitionBy("lang").orderBy("key")
-    chosen = stored(rows.select("lang", "key").withColumn("place", F.row_number().over(order))
-                    .filter(F.col("place") <= per_language).select("lang", "key").distinct(), "language_sample")
+    chosen = stored(rows.select("lang", "key").distinct().withColumn("place", F.row_number().over(order))
+                    .filter(F.col("place") <= per_language).select("lang", "key"), "language_sample")
     sample = (rows.join(F.broadcast(chosen), ["lang", "key"], "left_semi").dropDuplicates(["lang", "key"])
-              .select("lang", letters(F.col("text")).alias("letters")).filter("letters != ''")
+              .select("lang", letters(F.col("text")).alias("letters"))
               .mapInArrow(_bits, "lang string, bits binary").collect())
     if not sample:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))

@@ -212,6 +212,13 @@ def test_only_known_languages_enter_the_corpus(spark):
     assert kept.columns == docs.columns and None not in langs and len(langs) == len(known)
 
 
+def test_copies_take_no_places_in_the_language_sample(spark):
+    rows = [(" ".join(words(i, 20)), "aa") for i in range(12)]
+    once = spark.createDataFrame(rows, "text string, lang string")
+    often = spark.createDataFrame(rows * 10 + [("123", "aa"), (None, "aa")], "text string, lang string")
+    assert np.array_equal(language.fit(often, 12).weights, language.fit(once, 12).weights)
+
+
 def test_texts_without_letters_have_no_language(spark, odd):
     model = language.fit(odd)
     out = language.predict(odd, model).collect()
