@@ -21,8 +21,10 @@ from aguacero.llm.text_bytes import byte_blocks
 STEP, STEPS = 4, 32
 HALF = STEP * STEPS
 EMBEDDING, FILTERS, HIDDEN = 8, 32, 16
-#: Texts learned from for each label, and the characters of each that are used.
-PER_LABEL, EXCERPT = 1500, 6000
+#: Texts learned from for each label, and the bytes that they may have together.
+PER_LABEL, LABEL_BYTES = 1500, 64 << 20
+#: A training step sees a longer text as so many pieces of so many bytes, drawn anew from all parts of it.
+PIECES, PIECE = 12, 512
 #: Training steps, the texts in each (half of either label) and the learning rate at the start.
 TRAINING_STEPS, BATCH, RATE = 1000, 32, 0.004
 #: Bytes handled at once unless a single text is longer.
@@ -99,6 +101,14 @@ def gradients(net: Network, halves: np.ndarray, per_text: np.ndarray, labels: np
     return out
 
 
+def drawn(text: bytes, rng: np.random.Generator) -> bytes:
+    """The text, or if it is long one piece from a random place in each of ``PIECES`` equal parts."""
+    if len(text) <= PIECES * PIECE:
+        return text
+    edges = np.linspace(0, len(text) - PIECE, PIECES + 1).astype(np.int64)
+    return b"".join(text[start:start + PIECE] for start in rng.integers(edges[:-1], edges[1:], endpoint=True))
+
+
 def train(texts: list[bytes], labels: np.ndarray, prior: float, seed: int = 5) -> Network:
     """Fit a network with Adam on batches that hold both labels equally often.
 
@@ -111,7 +121,7 @@ def train(texts: list[bytes], labels: np.ndarray, prior: float, seed: int = 5) -
     by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
     for step in range(1, TRAINING_STEPS + 1):
         part = np.concatenate([rng.choice(rows, BATCH // 2) for rows in by_label])
-        chosen = [texts[i] for i in part]
+        chosen = [drawn(texts[i], rng) for i in part]
         halves, per_text = padded(np.frombuffer(b"".join(chosen), np.uint8), np.cumsum([0, *map(len, chosen)]))
         rate = RATE * (1 - step / (TRAINING_STEPS + 1)) * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
         for name, g in gradients(net, halves, per_text, labels[part]).items():
@@ -125,18 +135,21 @@ def train(texts: list[bytes], labels: np.ndarray, prior: float, seed: int = 5) -
 def fit(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> Network | None:
     """Learn from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, quality`` 0 or 1); None if a label has no text.
 
-    Each label gives the ``per_label`` documents whose ids have the smallest hashes, and of
-    each text at most ``EXCERPT`` characters from a place that the hash picks.  They are chosen
-    before any text is read, so the texts are not shuffled.
+    Each label gives the ``per_label`` documents whose ids have the smallest hashes, or fewer
+    if their whole texts have more than ``LABEL_BYTES``, but at least one.  The ids are chosen
+    before any text is read, so only texts of the sample are shuffled.
     """
     marked = labels.filter("quality in (0, 1)").select("doc_id", "quality", F.xxhash64("doc_id").alias("key"))
     order = Window.partitionBy("quality").orderBy("key", "doc_id")
     chosen = stored(marked.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_label)
                     .drop("place"), "quality_sample")
-    start = F.pmod("key", F.greatest(F.length("text") - EXCERPT, F.lit(0)) + 1).cast("int") + 1
-    sample = (docs.filter("text is not null").join(F.broadcast(chosen), "doc_id")
-              .select("quality", "key", F.substring("text", start, F.lit(EXCERPT)).alias("text"))
-              .dropDuplicates(["quality", "key"]).orderBy("key", "quality").collect())
+    texts = stored(docs.filter("text is not null").join(F.broadcast(chosen), "doc_id").select("quality", "key", "text")
+                   .dropDuplicates(["quality", "key"]), "quality_texts")
+    order = Window.partitionBy("quality").orderBy("key")
+    fitting = (texts.select("quality", "key", F.octet_length("text").alias("bytes"))
+               .select("quality", "key", F.sum("bytes").over(order).alias("total"), F.row_number().over(order).alias("place"))
+               .filter((F.col("total") <= LABEL_BYTES) | (F.col("place") == 1)).select("quality", "key"))
+    sample = texts.join(F.broadcast(fitting), ["quality", "key"]).orderBy("key", "quality").collect()
     if len({r.quality for r in sample}) < 2:
         return None
     prior = marked.agg(F.avg("quality")).first()[0]

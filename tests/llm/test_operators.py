@@ -252,6 +252,25 @@ def test_network_gradients_equal_finite_differences():
         net[name][at] = value
 
 
+def test_network_learns_from_whole_texts(spark, monkeypatch):
+    texts = [" ".join(words(i, 3000)) for i in range(6)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(6)], "doc_id long, quality int")
+    monkeypatch.setattr(quality, "train", lambda texts, labels, prior: texts)
+    assert sorted(quality.fit(docs_of(spark, texts), labels)) == sorted(t.encode() for t in texts)
+    monkeypatch.setattr(quality, "LABEL_BYTES", 10)
+    assert len(quality.fit(docs_of(spark, texts), labels)) == 2
+
+
+def test_steps_draw_from_all_parts_of_a_text():
+    text, rng = np.arange(20_000, dtype=">u4").tobytes(), np.random.default_rng(0)
+    seen = set()
+    for _ in range(400):
+        part = quality.drawn(text, rng)
+        assert len(part) == quality.PIECES * quality.PIECE
+        seen |= {int.from_bytes(part[k:k + 8], "big") >> 32 for k in range(0, len(part), quality.PIECE)}
+    assert quality.drawn(text[:6000], rng) == text[:6000] and len(seen) > 1000
+
+
 def test_quality_of_odd_rows(spark, odd):
     labels = spark.createDataFrame([(3, 1), (5, 0), (4, None)], "doc_id long, quality int")
     out = quality.predict(odd, quality.fit(odd, labels)).collect()
