@@ -89,9 +89,10 @@ def _flatten(ref: Column, data_type: T.DataType, name: str, sep: str) -> list[Co
 class _Node:
     """A node of a merged variant schema: object, leaf or conflicting type."""
 
-    def __init__(self, kind: str, fields: dict[str, "_Node"] | None = None):
+    def __init__(self, kind: str, fields: dict[str, "_Node"] | None = None, type_name: str = ""):
         self.kind = kind            # "object", "leaf" or "variant"
         self.fields = fields or {}
+        self.type_name = type_name
 
 
 def _read_type(text: str, i: int = 0) -> tuple[_Node, int]:
@@ -133,7 +134,7 @@ def _read_type(text: str, i: int = 0) -> tuple[_Node, int]:
             break
         j += 1
     name = text[i:j]
-    return _Node("variant" if name == "VARIANT" else "leaf"), j
+    return _Node("variant" if name == "VARIANT" else "leaf", type_name=name), j
 
 
 def _merged_schema(df: DataFrame, value: Column) -> _Node | None:
@@ -188,3 +189,55 @@ def field_inventory(df: DataFrame, v: str | Column, sep: str = ".") -> DataFrame
                      for i, (path, _, _) in enumerate(specs)])
     return (counts.select(F.inline(rows))
             .where((F.col("present") > 0) | (F.col("nulls") > 0)))
+
+
+# -- types of fields that no schema declares ---------------------------------
+
+def _column_type(variant_type: str) -> str | None:
+    """Column type for a merged variant type; null if only JSON nulls were seen."""
+    name = variant_type.split("(")[0]
+    return {"VOID": None, "BOOLEAN": "boolean", "BIGINT": "bigint", "DECIMAL": "double", "DOUBLE": "double",
+            "FLOAT": "double"}.get(name, "string")
+
+
+def widest_type(one: str | None, other: str | None) -> str | None:
+    """The type that holds the values of both: whole numbers fit into fractions, everything into text."""
+    if one == other or other is None:
+        return one
+    if one is None:
+        return other
+    return "double" if {one, other} == {"bigint", "double"} else "string"
+
+
+def leaf_types(df: DataFrame, v: str | Column) -> dict[tuple[str, ...], str]:
+    """Column type of every leaf found in the documents in ``v``, by the keys that lead to it.
+
+    Leaves are values that are not objects, arrays included.  Leaves that are JSON null in every
+    document are left out.  One aggregate finds all; a field that is an object in some
+    documents and a value in others is looked at again, and counts as both.
+    """
+    vcol, found = _col(v), {}
+
+    def walk(keys: tuple[str, ...], node: _Node | None) -> None:
+        if node is None:
+            return
+        if node.kind == "variant" and keys:
+            value = F.try_variant_get(vcol, json_path(keys), "variant")
+            objects, others = df.where(is_object(vcol, keys)), df.where(value.isNotNull() & ~is_object(vcol, keys))
+            inner = _merged_schema(objects, value)
+            walk(keys, inner if inner and inner.kind == "object" else None)
+            node = _merged_schema(others, value) if inner else node
+        if node and node.kind == "object":
+            for name, child in node.fields.items():
+                walk((*keys, name), child)
+        elif node and keys and _column_type(node.type_name):
+            found[keys] = _column_type(node.type_name)
+
+    walk((), _merged_schema(df, vcol))
+    return found
+
+
+def leaf_value(v: str | Column, keys: tuple[str, ...], data_type: str) -> Column:
+    """The value at ``keys`` as ``data_type``; null if it is absent, JSON null or an object."""
+    value = F.try_variant_get(_col(v), json_path(keys), data_type)
+    return F.when(~is_object(v, keys), value) if data_type == "string" else value

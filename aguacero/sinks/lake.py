@@ -42,9 +42,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
-def batches(spark: SparkSession, path: str) -> list[int]:
-    """Ids of the complete ``batch_id=...`` folders below ``path``, ascending."""
+def numbered(spark: SparkSession, path: str, name: str) -> list[int]:
+    """Numbers of the complete ``<name>=<number>`` folders below ``path``, ascending."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
-    return sorted(int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id=") and is_complete(spark, f"{path}/{n}"))
+    return sorted(int(n.removeprefix(f"{name}=")) for n in names if n.startswith(f"{name}=") and is_complete(spark, f"{path}/{n}"))
+
+
+def batches(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the complete ``batch_id=...`` folders below ``path``, ascending."""
+    return numbered(spark, path, "batch_id")
