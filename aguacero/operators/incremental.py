@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aguacero.functions.times import literal
+from aguacero.operators.ordinal import dense_ordinal
 from aguacero.sinks.lake import is_complete
 from aguacero.sources.tables import SCHEMAS
 
@@ -135,3 +136,22 @@ class CursorLog:
         row = [(table, column, new_value, batch_id, now)]
         self.spark.createDataFrame(row, SCHEMAS["cursor_log"]).write.mode("append").parquet(self.path)
         return batch_id
+
+    def commit_all(self, entries: DataFrame, order: list[str]) -> None:
+        """Append a cursor for every row of ``entries`` (``table_name, incremental_column, last_value``), all or none.
+
+        Batch ids follow ``order``.  Each value is checked against the largest one its table has had
+        before, in the log and among the entries; a null or one that would move back fails the write.
+        The entries go into one file, so a stopped commit leaves none of them.
+        """
+        first = self.next_batch_id()
+        new = dense_ordinal(entries, [F.col(c).asc() for c in order], "_place").select(
+            "table_name", "incremental_column", "last_value", (F.col("_place") + first).alias("batch_id"), F.current_timestamp().alias("committed_at"))
+        if new.isEmpty():
+            return
+        earlier = Window.partitionBy("table_name").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+        rated = self.read().unionByName(new).withColumn("previous", F.max("last_value").over(earlier)).where(F.col("batch_id") >= first)
+        forward = F.col("last_value").isNotNull() & (F.col("previous").isNull() | (F.col("last_value") >= F.col("previous")))
+        refusal = F.concat(F.lit("the cursor of "), "table_name", F.lit(" would move back or be null: "), F.coalesce(F.col("last_value").cast("string"), F.lit("null")))
+        checked = rated.withColumn("last_value", F.when(forward, F.col("last_value")).otherwise(F.raise_error(refusal)))
+        checked.select(*new.columns).coalesce(1).write.mode("append").parquet(self.path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -25,11 +26,17 @@ def active_keys(spark: SparkSession, tables: str) -> DataFrame:
 
 
 class Batch(NamedTuple):
-    """One run's stored rows, and the step that moves the cursor past them."""
-    id: int
+    """One run's stored rows past ``cursor``, their number and largest cursor value, and the step that commits it."""
+    cursor: incremental.Cursor
     rows: DataFrame
+    count: int
+    top: dt.datetime | None
     commit: Callable[[], None]
 
+    @property
+    def id(self) -> int:
+        return self.cursor.batch_id
+
 
 def cursor_log(spark: SparkSession, tables: str, work: str) -> incremental.CursorLog:
     """The log in the work folder; the first run there copies the exported one."""
@@ -42,19 +49,19 @@ def store_batch(spark: SparkSession, log: incremental.CursorLog, cursor: increme
 
     The batch is named by the cursor it starts from.  A run that stops before the commit
     leaves the cursor as it was, so the next one replaces the same batch; earlier batches
-    stay.  The commit takes the maximum from the stored rows, one column read back, and
-    leaves the cursor where it is if there are none.
+    stay.  The largest value is observed while the rows are written, so they are not read
+    again; the commit leaves the cursor where it is if there are none.
     """
     folder = f"{path}/batch_id={cursor.batch_id}"
-    lake.write_partitioned(delta, folder, partition_by, whole=True)
+    seen = lake.write_partitioned(delta, folder, partition_by, whole=True,
+                                  measures={"count": F.count(F.lit(1)), "top": F.max(value_col)})
     stored = lake.read_zone(spark, folder, schema).select(*[c.strip().split(" ")[0] for c in schema.split(",")])
 
     def commit() -> None:
-        top = stored.agg(F.max(value_col)).first()[0]
-        if top is not None:
-            log.commit(cursor.table_name, cursor.incremental_column, top)
+        if seen["top"] is not None:
+            log.commit(cursor.table_name, cursor.incremental_column, seen["top"])
 
-    return Batch(cursor.batch_id, stored, commit)
+    return Batch(cursor, stored, seen["count"], seen["top"], commit)
 
 
 def stored_and_committed(batch: Batch) -> DataFrame:

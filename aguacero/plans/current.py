@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from aguacero.functions import json as J
 from aguacero.functions import numbers, times
 from aguacero.operators import clean, incremental, latest, profile
-from aguacero.plans.common import cursor_log, store_batch, stored_and_committed, work_folder as _work
+from aguacero.plans.common import Batch, cursor_log, store_batch, stored_and_committed, work_folder as _work
 from aguacero.sinks import lake
 from aguacero.sinks.serving import ServingTable
 from aguacero.sources import responses
@@ -310,7 +310,11 @@ def current_incremental_batch(spark: SparkSession, tables: str, work: str | None
     delta is stored first, its maximum observed during that write, and the
     new cursor appended only afterwards; an empty delta leaves it.
     """
-    work = _work(spark, work, "current_incremental_batch")
+    return stored_and_committed(land_updates(spark, tables, _work(spark, work, "current_incremental_batch")))
+
+
+def land_updates(spark: SparkSession, tables: str, work: str) -> Batch:
+    """Good responses updated after their cursor, stored; the cursor is still to be committed."""
     log = cursor_log(spark, tables, work)
     cursor = log.current("current_fetches")
     good = good_responses(spark, tables)
@@ -319,5 +323,5 @@ def current_incremental_batch(spark: SparkSession, tables: str, work: str | None
     rows = good.select("fetch_id", F.col("doc.location.name").alias("localidad"),
                        times.parse_minute_time(value).alias("last_updated")).distinct()
     delta = rows.where(incremental.past("last_updated", cursor.last_value))
-    return stored_and_committed(store_batch(spark, log, cursor, delta, f"{work}/delta/current_fetches", "last_updated",
-                                            "fetch_id bigint, localidad string, last_updated timestamp_ntz"))
+    return store_batch(spark, log, cursor, delta, f"{work}/delta/current_fetches", "last_updated",
+                       "fetch_id bigint, localidad string, last_updated timestamp_ntz")

@@ -18,12 +18,12 @@ from pyspark.sql import types as T
 
 from aguacero.functions import times
 from aguacero.operators import clean, combine, incremental, latest, nested
-from aguacero.operators.ordinal import dense_ordinal, ordinal_full_outer_join as _ofoj
+from aguacero.operators.ordinal import ordinal_full_outer_join as _ofoj
 from aguacero.plans.common import Batch, active_keys, cursor_log, store_batch, stored_and_committed, work_folder as _work
 from aguacero.sinks import lake
 from aguacero.sinks.serving import ServingTable
 from aguacero.sources import responses
-from aguacero.sources.tables import SCHEMAS, read_history, read_table, table_path
+from aguacero.sources.tables import SCHEMAS, read_history, read_table
 
 HOURLY_TABLE = "history_fetches"
 
@@ -201,13 +201,14 @@ def bronze_hours(spark: SparkSession, fetches: DataFrame) -> DataFrame:
     return _bronze_rows(windowed)
 
 
-def _land_hourly(spark: SparkSession, tables: str, work: str) -> Batch:
+def land_hourly(spark: SparkSession, tables: str, work: str, until: dt.datetime | None = None) -> Batch:
     """Windowed hours past the cursor, stored in bronze by date and hour; the cursor is still to be committed."""
     log = cursor_log(spark, tables, work)
     cursor = log.current(HOURLY_TABLE)
-    windowed = _explode(spark, tables, True,
-                        ["fetch_id", "requested_at", F.col("doc.location").alias("loc")])
-    delta = _bronze_rows(windowed).where(incremental.past("time", cursor.last_value))
+    fetches = read_table(spark, tables, HOURLY_TABLE)
+    if until:
+        fetches = fetches.where(F.col("requested_at") < F.lit(until))
+    delta = bronze_hours(spark, fetches).where(incremental.past("time", cursor.last_value))
     return store_batch(spark, log, cursor, delta, f"{work}/bronze/hourly", "time",
                        BRONZE_SCHEMA,
                        ["update_date", "update_hour"])
@@ -215,7 +216,7 @@ def _land_hourly(spark: SparkSession, tables: str, work: str) -> Batch:
 
 def history_to_bronze(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Windowed hours past the stored cursor, landed in bronze by date and hour."""
-    batch = _land_hourly(spark, tables, _work(spark, work, "history_to_bronze"))
+    batch = land_hourly(spark, tables, _work(spark, work, "history_to_bronze"))
     return stored_and_committed(batch).select(*BRONZE_COLUMNS)
 
 
@@ -252,7 +253,7 @@ def publish_silver(spark: SparkSession, batch: Batch, work: str) -> DataFrame:
 def hourly_bronze_to_silver(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Clean hourly bronze to one latest hour per place; publish silver by date and hour."""
     work = _work(spark, work, "hourly_bronze_to_silver")
-    batch = _land_hourly(spark, tables, work)
+    batch = land_hourly(spark, tables, work)
     silver = publish_silver(spark, batch, work)
     batch.commit()
     return silver
@@ -276,13 +277,16 @@ def _id_order() -> list:
     return [F.col("localidad").asc_nulls_first(), F.col("fecha").asc(), F.col("hora").asc()]
 
 
-def _serve_hourly(spark: SparkSession, tables: str, work: str, new_only: bool = False) -> tuple[ServingTable, DataFrame]:
+def _serve_hourly(spark: SparkSession, tables: str, work: str, new_only: bool = False,
+                  until: dt.datetime | None = None) -> tuple[ServingTable, DataFrame]:
     """One run: bronze, silver, an append of the run's own latest hours, and then the cursor.
 
+    With ``until``, it sees only responses requested before that time.
+
     Every step before the commit writes under the batch's name, so a run repeated after a
     stop replaces what the stopped one wrote and serves no row twice.
     """
-    batch = _land_hourly(spark, tables, work)
+    batch = land_hourly(spark, tables, work, until)
     publish_silver(spark, batch, work)
     table, name = serving_hourly(spark, tables, work), f"after_{batch.id}"
     rows = served_rows(clean_hourly(batch.rows))
@@ -309,13 +313,8 @@ def consecutive_history_runs(spark: SparkSession, tables: str, work: str | None
     Returns the rows that each appended to the serving table.
     """
     work = _work(spark, work, "consecutive_history_runs")
-    early = f"{work}/first_run_source"
-    for name in ("cursor_log", "served_hourly"):
-        read_table(spark, tables, name).write.mode("overwrite").parquet(table_path(early, name))
-    read_table(spark, tables, HOURLY_TABLE).where(F.col("requested_at") < F.lit(first_until)) \
-        .write.mode("overwrite").parquet(table_path(early, HOURLY_TABLE))
-    first, second = (_serve_hourly(spark, source, work)[1].select(F.lit(run).alias("run"), "*")
-                     for run, source in ((1, early), (2, tables)))
+    first, second = (_serve_hourly(spark, tables, work, until=until)[1].select(F.lit(run).alias("run"), "*")
+                     for run, until in ((1, first_until), (2, None)))
     return first.unionByName(second)
 
 
@@ -390,7 +389,7 @@ def served_hourly_merge(spark: SparkSession, tables: str, work: str | None = Non
     """Upsert the latest revisions into the serving table; return the merged table."""
     work = _work(spark, work, "served_hourly_merge")
     table = serving_hourly(spark, tables, work)
-    served = table.read()
+    served = table.read(batches=True)
     # Both the updates and the inserts need the revisions; they are worked out once.
     incoming = f"{work}/incoming/hourly"
     lake.write_partitioned(latest_revisions(spark, tables), incoming, whole=True)
@@ -402,7 +401,7 @@ def served_hourly_merge(spark: SparkSession, tables: str, work: str | None = Non
                          & (times.midnight(delta["fecha"]) == keyed["fecha"])
                          & (delta["hora"] == keyed["hora"]), "left_anti")
     inserted = table.with_new_ids(served_rows(inserts), _id_order())
-    table.replace(updated.unionByName(inserted))
+    table.replace(updated.unionByName(inserted, allowMissingColumns=True))
     return table.read()
 
 
@@ -485,10 +484,9 @@ def run_cursors(spark: SparkSession, tables: str, start: dt.datetime) -> DataFra
             .select("run_id", "run_start", "cursor_before", "cursor_after"))
 
 
-def _replay(spark: SparkSession, tables: str, work: str) -> tuple[DataFrame, DataFrame]:
-    """Windowed hours with the cursor before their run, and the stored cursors of all runs."""
-    cursor = incremental.lookup(read_table(spark, tables, "cursor_log"), HOURLY_TABLE)
-    path = f"{work}/run_cursors"
+def _replay(spark: SparkSession, tables: str, work: str, cursor: incremental.Cursor) -> tuple[DataFrame, DataFrame]:
+    """Windowed hours with the cursor before their run, and the stored cursors of all runs from ``cursor`` on."""
+    path = f"{work}/run_cursors/after_{cursor.batch_id}"
     lake.write_partitioned(run_cursors(spark, tables, cursor.last_value), path, whole=True)
     runs = lake.read_zone(spark, path, "run_id bigint, run_start timestamp, cursor_before timestamp_ntz, "
                                        "cursor_after timestamp_ntz")
@@ -497,17 +495,17 @@ def _replay(spark: SparkSession, tables: str, work: str) -> tuple[DataFrame, Dat
 
 
 def successive_runs_replay(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
-    """Every run's delta under the cursor earlier runs left; one cursor entry per non-empty run."""
+    """Every run's delta under the cursor earlier runs left; one cursor entry per non-empty run.
+
+    All entries are committed together.  Repeated on the same work folder, the replay goes on
+    from them: runs that brought nothing newer have no delta, and nothing is appended.
+    """
     work = _work(spark, work, "successive_runs_replay")
-    rated, runs = _replay(spark, tables, work)
     log = cursor_log(spark, tables, work)
-    first = log.next_batch_id()
+    rated, runs = _replay(spark, tables, work, log.current(HOURLY_TABLE))
     moved = runs.where(F.col("cursor_after") > F.col("cursor_before"))
-    entries = dense_ordinal(moved, [F.col("run_start").asc(), F.col("run_id").asc()], "_ord").select(
-        F.lit(HOURLY_TABLE).alias("table_name"), F.lit("time").alias("incremental_column"),
-        F.col("cursor_after").alias("last_value"), (F.col("_ord") + first).alias("batch_id"),
-        F.current_timestamp().alias("committed_at"))
-    entries.write.mode("append").parquet(log.path)
+    log.commit_all(moved.select(F.lit(HOURLY_TABLE).alias("table_name"), F.lit("time").alias("incremental_column"),
+                                F.col("cursor_after").alias("last_value"), "run_start", "run_id"), ["run_start", "run_id"])
     return (rated.where(F.col("time") > F.col("cursor_before"))
             .select("run_id", "fetch_id", "hour_pos", "localidad", "time", "cursor_before"))
 
@@ -515,7 +513,7 @@ def successive_runs_replay(spark: SparkSession, tables: str, work: str | None =
 def late_rows_report(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Windowed hours each run leaves out of its delta, with the reason; kept in a side table."""
     work = _work(spark, work, "late_rows_report")
-    rated, _ = _replay(spark, tables, work)
+    rated, _ = _replay(spark, tables, work, incremental.lookup(read_table(spark, tables, "cursor_log"), HOURLY_TABLE))
     late = (rated.where(F.col("time").isNull() | (F.col("time") <= F.col("cursor_before")))
             .select("run_id", "fetch_id", "hour_pos", "localidad", "time", "cursor_before",
                     F.when(F.col("time").isNull(), "null_time").otherwise("not_after_cursor")

@@ -33,7 +33,7 @@ def served_duplicate_cleanup(spark: SparkSession, tables: str, work: str | None
     work = _work(spark, work, "served_duplicate_cleanup")
     table = ServingTable(spark, f"{work}/serving/served_hourly", SCHEMAS["served_hourly"])
     table.create_if_absent(read_table(spark, tables, "served_hourly"))
-    table.replace(dedupe_served(table.read()))
+    table.replace(dedupe_served(table.read(batches=True)))
     return table.read()
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from aguacero.functions import times
 from aguacero.operators import clean, incremental, latest, profile
 from aguacero.operators.ordinal import dense_ordinal
-from aguacero.plans.common import cursor_log, store_batch, stored_and_committed, work_folder as _work
+from aguacero.plans.common import Batch, cursor_log, store_batch, stored_and_committed, work_folder as _work
 from aguacero.sinks import lake
 from aguacero.sources import catalog
 from aguacero.sources.tables import SCHEMAS, read_table
@@ -52,15 +52,18 @@ def sql_full_extract(spark: SparkSession, tables: str, table: str = "sql_reading
 def sql_incremental_extract(spark: SparkSession, tables: str, work: str | None = None,
                             table: str = "sql_readings") -> DataFrame:
     """Rows past the stored cursor, catalogued columns, stored before the cursor advances."""
-    work = _work(spark, work, "sql_incremental_extract")
+    return stored_and_committed(land_readings(spark, tables, _work(spark, work, "sql_incremental_extract"), table))
+
+
+def land_readings(spark: SparkSession, tables: str, work: str, table: str = "sql_readings") -> Batch:
+    """Rows of a catalogued table past its cursor, stored; the cursor is still to be committed."""
     log = cursor_log(spark, tables, work)
     columns = catalog.columns_of(column_catalog(spark, tables), table)
     cursor = log.current(table)
     delta = catalog.extract_incremental(lake_loader(spark, tables), table, columns,
                                         cursor.incremental_column, cursor.last_value)
     schema = ", ".join(f"{c} {dict(delta.dtypes)[c]}" for c in columns)
-    return stored_and_committed(store_batch(spark, log, cursor, delta, f"{work}/delta/{table}",
-                                            cursor.incremental_column, schema))
+    return store_batch(spark, log, cursor, delta, f"{work}/delta/{table}", cursor.incremental_column, schema)
 
 
 def delta_cursor_max(spark: SparkSession, tables: str, table: str = "sql_readings") -> DataFrame:

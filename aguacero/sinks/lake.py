@@ -9,21 +9,26 @@ advisory size instead of one task writing a third of the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                      whole: bool = False) -> None:
+                      whole: bool = False, measures: dict[str, Column] | None = None) -> dict:
     """Write ``df`` as Parquet under ``path``, partitioned by ``partition_by``.
 
     Only the partitions it touches are replaced, or everything below ``path`` if ``whole``.
+    Returns the ``measures``, aggregates taken from the rows while they are written.
     """
     out = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
+    seen = Observation() if measures else None
+    if seen:
+        out = out.observe(seen, *[measure.alias(name) for name, measure in measures.items()])
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return seen.get if seen else {}
 
 
 def read_zone(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

@@ -4,7 +4,8 @@ A table lives at ``path`` as ``v000001``, ``v000002``, ... folders; readers
 use the highest complete one (it has a ``_SUCCESS`` marker).  Appends add
 a batch folder to the current version in one Spark job; a replace writes the
 next version, so the previous one stays readable until the new one is complete.
-A repeated append of the same batch replaces it.
+A repeated append of the same batch replaces it, also after a replace: each row
+keeps the name of the batch that brought it.
 New ids are the current maximum plus a dense ordinal of the appended rows.
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aguacero.operators.ordinal import dense_ordinal
+from aguacero.sinks.lake import write_partitioned
 
 
 def _fs(spark: SparkSession, path: str):
@@ -25,7 +27,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def _versions(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[int]:
+def _versions(spark: SparkSession, path: str) -> list[int]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -33,13 +35,13 @@ def _versions(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if name.startswith("v") and name[1:].isdigit() and fs.exists(
-                spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
+                spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             found.append(int(name[1:]))
     return sorted(found)
 
 
-#: The batch that holds the rows a version starts with.
-FIRST = "first"
+#: Batch of rows that no named append has brought, and the prefix of appends that are never repeated.
+FIRST, ONCE = "first", "once-"
 
 
 class ServingTable:
@@ -56,11 +58,12 @@ class ServingTable:
         return f"{self.path}/v{v:06d}"
 
     def _start_version(self, v: int, rows: DataFrame) -> None:
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]) \
-            .write.mode("overwrite").parquet(f"{self._version_path(v)}/batch={FIRST}")
+        batch = F.when(F.col("batch").startswith(ONCE), FIRST).otherwise(F.coalesce("batch", F.lit(FIRST))) if "batch" in rows.columns else F.lit(FIRST)
+        write_partitioned(rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema], batch.alias("batch")),
+                          self._version_path(v), ["batch"], whole=True)
 
     def version(self) -> int | None:
-        vs = _versions(self.spark, self.path, f"batch={FIRST}/_SUCCESS")
+        vs = _versions(self.spark, self.path)
         return vs[-1] if vs else None
 
     def exists(self) -> bool:
@@ -74,14 +77,14 @@ class ServingTable:
         self._start_version(1, rows)
         return True
 
-    def read(self, without: str | None = None) -> DataFrame:
-        """All rows, or those of all batches but ``without``."""
+    def read(self, without: str | None = None, batches: bool = False) -> DataFrame:
+        """All rows, or those of all batches but ``without``; with the column ``batch`` if asked for."""
         v = self.version()
         if v is None:
             raise FileNotFoundError(f"serving table {self.path} does not exist")
         fields = T.StructType([*self.schema, T.StructField("batch", T.StringType())])
         rows = self.spark.read.schema(fields).parquet(self._version_path(v))
-        return (rows.where(F.col("batch") != without) if without else rows).select(*self.schema.fieldNames())
+        return (rows.where(F.col("batch") != without) if without else rows).select(*self.schema.fieldNames(), *(["batch"] if batches else []))
 
     def max_id(self, without: str | None = None) -> int:
         top = self.read(without).agg(F.max(self.id_column)).first()[0]
@@ -101,11 +104,15 @@ class ServingTable:
 
         A named batch takes the place of an earlier, perhaps unfinished, append of that name.
         """
-        name = batch or uuid4().hex
+        name = batch or ONCE + uuid4().hex
         folder = f"{self._version_path(self.version())}/batch={name}"
-        self.with_new_ids(rows, order, name).write.mode("overwrite").parquet(folder)
-        return self.spark.read.schema(self.schema).parquet(folder)
+        seen = write_partitioned(self.with_new_ids(rows, order, name), folder, whole=True, measures={"count": F.count(F.lit(1))})
+        # a later run that starts from the same cursor may replace an empty batch before its result is read
+        return self.spark.read.schema(self.schema).parquet(folder) if seen["count"] else self.spark.createDataFrame([], self.schema)
 
     def replace(self, rows: DataFrame) -> None:
-        """Write ``rows`` (ids included) as the next version."""
+        """Write ``rows`` (ids included) as the next version.
+
+        Pass on the ``batch`` column of :meth:`read` for rows that were there before.
+        """
         self._start_version((self.version() or 0) + 1, rows)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aguacero.functions import json as J
 from aguacero.operators import clean, incremental
-from aguacero.plans import hourly, sql_source
+from aguacero.plans import all_sources, hourly, sql_source
 from aguacero.sources.tables import SCHEMAS, table_path
 
 NOON = dt.datetime(2024, 6, 20, 12)
@@ -109,3 +109,74 @@ def test_only_whole_json_texts_parse(spark, text, valid):
 def test_inventory_accepts_keys_with_quotes(spark):
     df = spark.createDataFrame([("""{"it's": 1, "b": {"c": null}}""",)], "body string").select(J.parse_json("body").alias("v"))
     assert {r.path: (r.present, r.nulls) for r in J.field_inventory(df, "v").collect()} == {"it's": (1, 0), "b.c": (0, 1)}
+
+
+def test_second_replay_moves_no_cursor(spark, tables, tmp_path):
+    work = str(tmp_path / "work")
+    log = lambda: sorted((r.batch_id, r.last_value) for r in spark.read.parquet(f"{work}/cursor_log").where("table_name = 'history_fetches'").collect())
+    assert hourly.successive_runs_replay(spark, tables, work).count() == 2
+    entries = log()
+    assert len(entries) == 2 and hourly.successive_runs_replay(spark, tables, work).count() == 0 and log() == entries
+
+
+def test_rows_of_a_stopped_run_are_replaced_after_a_merge(spark, tables, tmp_path, monkeypatch):
+    work = str(tmp_path / "work")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental.CursorLog, "commit", stop)
+        with pytest.raises(RuntimeError):
+            hourly.hourly_history_run(spark, tables, work)
+    hourly.served_hourly_merge(spark, tables, work)
+    assert served(hourly.hourly_history_run(spark, tables, work)) == [("A", 10), ("B", 11)]
+    assert served(hourly.serving_hourly(spark, tables, work).read()) == [("A", 10), ("B", 11), ("Old", 3)]
+
+
+def test_consecutive_runs_take_each_hour_once(spark, tables, tmp_path):
+    work, noon = str(tmp_path / "work"), dt.datetime(2024, 6, 20, 13, tzinfo=dt.timezone.utc)
+    rows = lambda: sorted((r.run, r.localidad, r.hora) for r in hourly.consecutive_history_runs(spark, tables, work, noon).collect())
+    assert rows() == [(1, "A", 10), (2, "B", 11)]
+    assert rows() == []
+
+
+def log_with(spark, path, *entries):
+    return incremental.CursorLog.start(spark, str(path), spark.createDataFrame([(t, "c", v, i, NOON) for i, (t, v) in enumerate(entries, 1)], SCHEMAS["cursor_log"]))
+
+
+def test_cursors_are_committed_all_together(spark, tmp_path):
+    log = log_with(spark, tmp_path / "log", ("a", NOON), ("b", NOON))
+    hour = dt.timedelta(hours=1)
+    entries = lambda *rows: spark.createDataFrame(rows, "table_name string, incremental_column string, last_value timestamp_ntz")
+    log.commit_all(entries(("b", "c", NOON), ("a", "c", NOON + hour), ("new", "c", NOON - hour)), ["table_name"])
+    assert sorted((r.batch_id, r.table_name) for r in log.read().collect())[2:] == [(3, "a"), (4, "b"), (5, "new")]
+    for bad in (NOON, None):
+        with pytest.raises(Exception, match="cursor of a would move back or be null"):
+            log.commit_all(entries(("b", "c", NOON + hour), ("a", "c", bad)), ["table_name"])
+    log.commit_all(entries().limit(0), ["table_name"])
+    assert log.read().count() == 5
+
+
+def test_all_sources_are_stored_before_any_cursor_moves(spark, tables, tmp_path, monkeypatch):
+    work, columns = str(tmp_path / "work"), SCHEMAS["sql_readings"].split(", ")
+    write(spark, tables, "cursor_log", [("current_fetches", "current.last_updated", dt.datetime(2024, 6, 20, 9), 9, NOON)])
+    write(spark, tables, "db_columns", [("sql_readings", c.split(" ")[0], i, "text", None, "YES", None) for i, c in enumerate(columns, 1)])
+    write(spark, tables, "db_constraints", [("pk", "sql_readings", "id", "PRIMARY KEY", None, None)])
+    write(spark, tables, "sql_readings", [(1, "A", NOON, dt.datetime(2024, 6, 20, 9), 1.0, 1.0, "Sunny")])
+    body = '{"location": {"name": "A"}, "current": {"last_updated": "2024-06-20 11:15"}}'
+    write(spark, tables, "current_fetches", [(1, 1, "A", NOON, 200, body, None, 1)] * 2)
+    run = lambda: {r.table_name: (r["rows"], r.new_value.hour, r.new_value.minute) for r in all_sources.all_sources_incremental_run(spark, tables, work).collect()}
+    cursors = lambda: spark.read.parquet(f"{work}/cursor_log").count()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental.CursorLog, "commit_all", stop)
+        with pytest.raises(RuntimeError):
+            run()
+    assert cursors() == 3
+    assert run() == {"history_fetches": (2, 11, 0), "sql_readings": (0, 9, 0), "current_fetches": (1, 11, 15)}
+    assert cursors() == 5 and spark.read.parquet(f"{work}/bronze/hourly").count() == 2
+    assert run() == {"history_fetches": (0, 11, 0), "sql_readings": (0, 9, 0), "current_fetches": (0, 11, 15)} and cursors() == 5
