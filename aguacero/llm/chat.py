@@ -1,7 +1,7 @@
 """Chat formatting: records of many layouts into marked turns with a loss mask.
 
 A record's nested field paths are hashed to a fingerprint, which selects a declarative
-mapping to turns of role and text.  Turns are written between control strings; the same
+mapping to turns of role and text: the one that uses most of the fields there are.  Turns are written between control strings; the same
 strings inside a text are escaped, so the text can be read back exactly.  Every turn is a
 row of its own, so a conversation of any length fits.
 """
@@ -12,7 +12,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain, combinations
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -39,8 +39,8 @@ class Layout(NamedTuple):
 
 LAYOUTS = (
     Layout("turn", (Turn(".role", ".text"),)),
-    Layout("messages", (Turn(".role", ".content"),), "messages"),
-    Layout("conversations", (Turn(".from", ".value"),), "conversations"),
+    Layout("messages", (Turn(".role", ".content"),), "messages", frozenset({".content"})),
+    Layout("conversations", (Turn(".from", ".value"),), "conversations", frozenset({".value"})),
     Layout("prompt", (Turn("system", ".system"), Turn("user", ".prompt"), Turn("assistant", ".completion")), "", frozenset({".system"})),
     Layout("response", (Turn("system", ".system"), Turn("user", ".prompt"), Turn("assistant", ".response")), "", frozenset({".system"})),
     Layout("instruction", (Turn("system", ".system"), Turn("user", ".instruction"), Turn("user", ".input"), Turn("assistant", ".output")),
@@ -59,40 +59,62 @@ def field_paths(value: object, path: str = "") -> Iterator[str]:
         yield path
 
 
+def _layout_paths(layout: Layout, needed: bool = False) -> frozenset[str]:
+    prefix = f".{layout.each}[]" if layout.each else ""
+    return frozenset(prefix + p for turn in layout.turns for p in turn if p.startswith(".") and not (needed and p in layout.optional))
+
+
+KNOWN = frozenset().union(*map(_layout_paths, LAYOUTS))
+
+
 def fingerprint(paths: Iterable[str]) -> str:
     """A hash of the set of paths that any layout knows; other fields don't matter."""
     return hashlib.sha1("\n".join(sorted(set(paths) & KNOWN)).encode()).hexdigest()
 
 
-def _layout_paths(layout: Layout) -> set[str]:
-    prefix = f".{layout.each}[]" if layout.each else ""
-    return {prefix + p for turn in layout.turns for p in turn if p.startswith(".")}
+def most_specific(paths: frozenset[str]) -> Layout | None:
+    """The layout that uses most of the paths, of those whose needed ones are all there; lists go before single fields."""
+    fitting = [layout for layout in LAYOUTS if _layout_paths(layout, needed=True) <= paths]
+    return max(fitting, key=lambda layout: (bool(layout.each), len(_layout_paths(layout) & paths)), default=None)
 
 
-KNOWN = frozenset().union(*map(_layout_paths, LAYOUTS))
-MAPPINGS = {fingerprint(_layout_paths(layout) - set(left_out)): layout
-            for layout in LAYOUTS for n in range(len(layout.optional) + 1) for left_out in combinations(layout.optional, n)}
+#: Layouts by fingerprint, filled as records come: they may mix fields of several layouts.
+MAPPINGS: dict[str, Layout | None] = {}
+
+
+def layout_of(value: dict) -> Layout | None:
+    paths = KNOWN.intersection(field_paths(value))
+    key = fingerprint(paths)
+    if key not in MAPPINGS:
+        MAPPINGS[key] = most_specific(paths)
+    return MAPPINGS[key]
 
 
 def _text(value: object) -> str | None:
+    """Text as it is; the texts of a list of content parts, one a line; anything else as JSON."""
+    if isinstance(value, list) and value and all(isinstance(part, dict) and "type" in part for part in value):
+        return "\n".join(part["text"] for part in value if isinstance(part.get("text"), str))
     return value if isinstance(value, str) or value is None else json.dumps(value, ensure_ascii=False)
 
 
 def turns_of(record: str | None) -> tuple[str | None, list[tuple[str | None, str | None]]]:
-    """Layout name and turns of a JSON record; no layout and no turns if it has no known one."""
+    """Layout name and turns of a JSON record; no layout and no turns if it has no known one.
+
+    A message without text, such as a call of a tool, is a turn with a null text.
+    """
     try:
         value = json.loads(record or "null")
     except ValueError:
         return None, []
-    layout = MAPPINGS.get(fingerprint(field_paths(value))) if isinstance(value, dict) else None
+    layout = layout_of(value) if isinstance(value, dict) else None
     if not layout:
         return None, []
     found = []
-    for item in value[layout.each] if layout.each else [value]:
+    for item in filter(lambda item: isinstance(item, dict), value[layout.each]) if layout.each else [value]:
         for turn in layout.turns:
-            if turn.text[1:] in item:
+            if layout.each or turn.text[1:] in item:
                 role = _text(item.get(turn.role[1:])) if turn.role.startswith(".") else turn.role
-                found.append((ROLES.get(role, role), _text(item[turn.text[1:]])))
+                found.append((ROLES.get(role, role), _text(item.get(turn.text[1:]))))
     return layout.name, found
 
 
@@ -119,6 +141,11 @@ def canonical_turns(records: DataFrame) -> DataFrame:
         _to_turns, "conv_id long, turn long, item int, layout string, role string, text string")
 
 
+def unknown_records(turns: DataFrame) -> DataFrame:
+    """``conv_id, turn, record`` of the records that :func:`format_turns` leaves out, to be kept aside."""
+    return turns.filter("layout is null").select("conv_id", "turn", F.col("text").alias("record"))
+
+
 def escaped(text: Column) -> Column:
     """Without any control string; line breaks stay."""
     return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))

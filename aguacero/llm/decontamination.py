@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aguacero.llm.storage import corpus_table, small_side, stored
+from aguacero.llm.words import spaced
 
 WINDOW = 12
 LEAST_EQUAL = 10
@@ -27,8 +28,8 @@ BLOCK = 2048
 
 
 def word_hashes(text: Column) -> Column:
-    """Hashes of the lower-case runs of letters, marks and digits."""
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
+    """Hashes of the lower-case runs of letters, marks and digits; in scripts without blanks, of every character."""
+    words = F.array_remove(F.split(spaced(F.lower(text)), r"[^\p{L}\p{M}\p{N}]+"), "")
     return F.transform(words, lambda word: F.hash(word))
 
 

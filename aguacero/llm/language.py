@@ -40,7 +40,7 @@ class LanguageModel(NamedTuple):
 
 def letters(text: Column) -> Column:
     """Lower-case letters with single blanks between their runs; empty if the text is null or has none."""
-    return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}]+", " "))
+    return F.when(text.rlike(r"\p{L}"), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "))).otherwise("")
 
 
 def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -81,7 +81,7 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
     Each language gives the ``per_language`` different texts with the smallest hashes.  Only their
     n-gram bits (8 KB a text) reach Spark's driver, however long the texts are.
     """
-    rows = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"[\p{L}\p{M}]")).select("lang", "text", F.xxhash64("text").alias("key"))
+    rows = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("key"))
     order = Window.partitionBy("lang").orderBy("key")
     chosen = stored(rows.select("lang", "key").distinct().withColumn("place", F.row_number().over(order))
                     .filter(F.col("place") <= per_language).select("lang", "key"), "language_sample")

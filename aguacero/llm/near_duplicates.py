@@ -2,8 +2,8 @@
 
 A text is the set of its five-word shingles.  Every shingle is the source of a Poisson
 process whose arrivals fall into random signature slots; a slot keeps the shingle that
-arrives first.  Two texts agree in a slot with their probability Jaccard similarity, which
-for shingles of equal weight is the Jaccard similarity that the exact comparison uses.
+arrives first.  Two texts agree in a slot with their probability Jaccard similarity.  Repeated
+shingles weigh slightly more, so little that pairs whose texts repeat unequally are still found.
 Arrivals later than everything kept so far can change nothing, so most shingles stop after
 one draw.  Texts that agree in a whole band of slots are compared exactly.
 """
@@ -20,10 +20,13 @@ from pyspark.sql import Window
 
 from aguacero.llm.components import connected_components
 from aguacero.llm.storage import corpus_table, small_side, stored
+from aguacero.llm.words import spaced
 
 WIDTH = 5
 SIMILARITY = 0.8
-#: A pair of similarity 0.8 agrees in one of 16 bands of 4 slots with probability 0.9998.
+#: Weight that repeats add to a shingle at most.  It lowers the chance to agree in a slot by no more than this part.
+REPEATS = 0.1
+#: A pair of similarity 0.8 agrees in one of 16 bands of 4 slots with probability 0.9998, or 0.994 with the most unequal weights.
 BANDS, ROWS = 16, 4
 #: Texts of a bucket that all its texts are compared with first.
 LEADERS = 4
@@ -42,8 +45,8 @@ def _mix(x: np.ndarray, salt: int) -> np.ndarray:
     return x
 
 
-def shingles(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of consecutive texts: text index and shingle hash.
+def shingles(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of consecutive texts: text index, shingle hash and number of occurrences.
 
     A text of fewer than ``WIDTH`` words is one shingle; one without words has none.
     """
@@ -56,8 +59,8 @@ def shingles(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
         word = words[np.minimum(at + k, len(words) - 1)]
         hashes = _mix(hashes + np.where(left[at] > k, word, np.uint64(0)), k + 1)
     text = text[at]
-    _, index = np.unique(hashes ^ _mix(text.astype(np.uint64), 99), return_index=True)
-    return text[index], hashes[index]
+    _, index, counts = np.unique(hashes ^ _mix(text.astype(np.uint64), 99), return_index=True, return_counts=True)
+    return text[index], hashes[index], counts
 
 
 def prob_minhash(text: np.ndarray, elements: np.ndarray, weights: np.ndarray, texts: int, slots: int) -> np.ndarray:
@@ -79,9 +82,9 @@ def prob_minhash(text: np.ndarray, elements: np.ndarray, weights: np.ndarray, te
 
 
 def band_hashes(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """``BANDS`` hashes per text.  Repeats of a shingle do not count, as in the exact comparison."""
-    text, elements = shingles(words, lengths)
-    signature = prob_minhash(text, elements, np.ones(len(elements)), len(lengths), BANDS * ROWS)
+    """``BANDS`` hashes per text."""
+    text, elements, counts = shingles(words, lengths)
+    signature = prob_minhash(text, elements, 1 + REPEATS * (1 - 1 / counts), len(lengths), BANDS * ROWS)
     hashes = np.tile(np.arange(BANDS, dtype=np.uint64), (len(lengths), 1))
     for row in range(ROWS):
         hashes = _mix(hashes + signature[:, row::ROWS], row + 1)
@@ -116,15 +119,18 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, words, lengths in _blocks(batches):
-        text, elements = shingles(words, lengths)
+        text, elements, _ = shingles(words, lengths)
         order = np.argsort(text, kind="stable")
         yield pa.RecordBatch.from_arrays(
             [part.column("digest"), _lists(elements[order], np.bincount(text, minlength=len(lengths)))], ["digest", "shingles"])
 
 
 def _worded(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, words, digest``; texts with the same lower-case words share a digest."""
-    words = F.array_remove(F.split(F.lower("text"), r"\s+"), "")
+    """``doc_id, text_hash, words, digest``; texts with the same lower-case words share a digest.
+
+    In scripts without blanks every character is a word.
+    """
+    words = F.array_remove(F.split(spaced(F.lower("text")), r"\s+"), "")
     hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                          F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
     return hashed.withColumn("digest", F.when(F.col("words").isNotNull(), F.xxhash64("words")))
@@ -177,6 +183,24 @@ def _compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
+def rare_buckets(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``band, digest, component``: texts that share one of their rarest shingles and are in different components.
+
+    Two sets of similarity ``SIMILARITY`` have a shingle in common among the rarest fifth of either (and one more), so
+    no similar pair is lost.  Pages filled in from one template have their common text left out that way, and
+    meet only where they share what sets them apart.  Shingles held by exactly the same texts give one bucket.
+    """
+    texts = members.select("digest", "component").distinct()
+    held = stored(sets.join(texts, "digest").select("digest", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "held_shingles")
+    counts = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    rank = F.row_number().over(Window.partitionBy("digest").orderBy("n", "shingle"))
+    rarest = held.join(counts, "shingle").withColumn("place", rank).filter(F.col("place") <= F.col("size") - F.ceil(SIMILARITY * F.col("size") - 1e-9) + 1)
+    shared = stored(rarest.filter("low < high").select("shingle", "digest", "component"), "shared_rare_shingles")
+    buckets = shared.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("digest").cast("decimal(38,0)")).alias("of"), F.min("component").alias("low"), F.max("component").alias("high"))
+    once = buckets.filter("low < high").groupBy("n", "of").agg(F.min("shingle").alias("shingle")).select("shingle")
+    return shared.join(once, "shingle").withColumnRenamed("shingle", "band")
+
+
 def _compared_in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Similar pairs across the components in each bucket, every pair compared."""
     buckets = members.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).cast("int").alias("blocks"))
@@ -192,9 +216,9 @@ def similar_texts(signed: DataFrame, docs: DataFrame) -> DataFrame:
     """``node, component`` over the digests that have a similar partner.
 
     In a bucket (texts equal in one band) all texts are first compared with its most central
-    ones, which joins nearly every group at the cost of a few pairs per text.  Only buckets
-    whose other texts are still in different components are compared in full, block by block
-    inside tasks, so that no candidate link between components is lost.
+    ones, which joins nearly every group at the cost of a few pairs per text.  Where the other
+    texts of a bucket are still in different components, all that share a rare shingle are
+    compared, block by block inside tasks, so that no link between components is lost.
     """
     members = stored(bucket_members(signed), "centred_members")
     wanted = small_side(stored(members.select("digest").distinct(), "bucket_digests"))
@@ -211,7 +235,9 @@ def similar_texts(signed: DataFrame, docs: DataFrame) -> DataFrame:
         groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn("component", F.coalesce("component", "digest"))
     mixed = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     rest = stored(rest.select("band", "digest", "component").join(mixed.select("band"), "band"), "mixed_buckets")
-    more = stored(_compared_in_blocks(rest, sets), "more_similar_pairs")
+    if rest.isEmpty():
+        return groups
+    more = stored(_compared_in_blocks(stored(rare_buckets(rest, sets), "rare_buckets"), sets), "more_similar_pairs")
     return groups if more.isEmpty() else stored(connected_components(links.union(more)), "similar_groups")
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import hashlib
 import io
 import json
 import zlib
@@ -45,11 +46,23 @@ def urn(page_id: int | None) -> str:
     return f"<{UUID(int=1 << 64 if page_id is None else page_id & (1 << 64) - 1).urn}>"
 
 
-def page_of(record_id: str) -> int | None:
-    number = UUID(record_id.strip("<>")).int
+def page_of(record_id: str | None) -> int | None:
+    """The page id in a record id; null for ids that hold none, as those of other writers."""
+    try:
+        number = UUID((record_id or "").strip("<>")).int
+    except ValueError:
+        return None
     return None if number >> 64 else number - (number >> 63 << 64)
 
 
+def hex_digest(value: str | None) -> str | None:
+    """A labelled SHA-1 in base 32 or hexadecimal digits as lower-case hexadecimal; null for other digests."""
+    label, _, digest = (value or "").partition(":")
+    if label.lower() != "sha1" or len(digest) not in (32, 40):
+        return None
+    return digest.lower() if len(digest) == 40 else base64.b32decode(digest.upper()).hex()
+
+
 def shared_payloads(pages: DataFrame) -> DataFrame:
     """``pages`` as ``page_id, url, payload, digest, refers_to``.
 
@@ -160,7 +173,7 @@ def split_members(source: BinaryIO, write: Callable[[bytes], None]) -> Iterator[
         data = packer.compress(b"\r\n\r\n") + packer.flush()
         write(data)
         at += len(data)
-        yield start, at - start, fields["warc-record-id"]
+        yield start, at - start, fields.get("warc-record-id")
 
 
 def _normaliser(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -185,15 +198,18 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def _parse(data: bytes) -> tuple:
+    """The columns of one record.  Lengths and digests that its headers lack are taken from the payload."""
     stream = io.BytesIO(gzip.decompress(data))
     _, record = read_head(stream)
-    _, http = read_head(stream)
-    response = record["warc-type"] == "response"
-    size = int(http["content-length"])
-    digest = base64.b32decode(record["warc-payload-digest"].removeprefix("sha1:")).hex()
-    refers = record.get("warc-refers-to")
-    return (page_of(record["warc-record-id"]), record.get("warc-target-uri"), record["warc-type"], page_of(refers) if refers else None,
-            digest, size, stream.read(size) if response else None)
+    block = io.BytesIO(stream.read(int(record["content-length"])))
+    http = read_head(block)[1] if record.get("content-type", "").startswith("application/http") else {}
+    kind, payload = record.get("warc-type"), block.read()
+    revisit = kind == "revisit"
+    declared = http.get("content-length", "")
+    size = int(declared) if revisit and declared.isdigit() else len(payload)
+    digest = hex_digest(record.get("warc-payload-digest")) or (None if revisit else hashlib.sha1(payload).hexdigest())
+    return (page_of(record.get("warc-record-id")), record.get("warc-target-uri"), kind, page_of(record.get("warc-refers-to")),
+            digest, size, None if revisit else payload)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +233,13 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """All records of the normalised archives in ``folder``; a revisit has no ``payload`` of its own."""
+    """All records of the normalised archives in ``folder``, none if there are no archives.
+
+    A revisit has no ``payload`` of its own.  Records of other writers have no ``page_id``.
+    """
+    indexes = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*.index.json")
+    if not indexes.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(indexes):
+        return spark.createDataFrame([], RECORD_SCHEMA)
     index = spark.read.schema(INDEX_SCHEMA).json(f"{folder}/*.index.json")
     return index.repartitionByRange("archive", "start").sortWithinPartitions("archive", "start").mapInArrow(_read, RECORD_SCHEMA)
 
