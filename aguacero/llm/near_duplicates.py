@@ -190,11 +190,13 @@ def rare_buckets(members: DataFrame, sets: DataFrame) -> DataFrame:
     no similar pair is lost.  Pages filled in from one template have their common text left out that way, and
     meet only where they share what sets them apart.  Shingles held by exactly the same texts give one bucket.
     """
-    texts = members.select("digest", "component").distinct()
-    held = stored(sets.join(texts, "digest").select("digest", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "held_shingles")
-    counts = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    rank = F.row_number().over(Window.partitionBy("digest").orderBy("n", "shingle"))
-    rarest = held.join(counts, "shingle").withColumn("place", rank).filter(F.col("place") <= F.col("size") - F.ceil(SIMILARITY * F.col("size") - 1e-9) + 1)
+    held = sets.join(members.select("digest", "component").distinct(), "digest").select("digest", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    # most shingles are in one text only: they are its rarest, and can be left out once they are counted
+    common = stored(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).filter("n > 1"), "common_shingles")
+    of_text = Window.partitionBy("digest")
+    own = F.col("size") - F.count(F.lit(1)).over(of_text)
+    place = own + F.row_number().over(of_text.orderBy("n", "shingle"))
+    rarest = held.join(common, "shingle").withColumn("place", place).filter(F.col("place") <= F.col("size") - F.ceil(SIMILARITY * F.col("size") - 1e-9) + 1)
     shared = stored(rarest.filter("low < high").select("shingle", "digest", "component"), "shared_rare_shingles")
     buckets = shared.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("digest").cast("decimal(38,0)")).alias("of"), F.min("component").alias("low"), F.max("component").alias("high"))
     once = buckets.filter("low < high").groupBy("n", "of").agg(F.min("shingle").alias("shingle")).select("shingle")
