@@ -219,8 +219,9 @@ def similar_texts(signed: DataFrame, docs: DataFrame) -> DataFrame:
 
     In a bucket (texts equal in one band) all texts are first compared with its most central
     ones, which joins nearly every group at the cost of a few pairs per text.  Where the other
-    texts of a bucket are still in different components, all that share a rare shingle are
-    compared, block by block inside tasks, so that no link between components is lost.
+    texts of a bucket are still in different components, they are compared inside one task if they
+    fit into a block; those of larger buckets meet where they share a rare shingle.  Either way no
+    candidate link between components is lost.
     """
     members = stored(bucket_members(signed), "centred_members")
     wanted = small_side(stored(members.select("digest").distinct(), "bucket_digests"))
@@ -235,11 +236,12 @@ def similar_texts(signed: DataFrame, docs: DataFrame) -> DataFrame:
 
     rest = members.join(leaders.withColumnRenamed("leader", "digest"), ["band", "digest"], "left_anti").join(
         groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn("component", F.coalesce("component", "digest"))
-    mixed = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    rest = stored(rest.select("band", "digest", "component").join(mixed.select("band"), "band"), "mixed_buckets")
-    if rest.isEmpty():
-        return groups
-    more = stored(_compared_in_blocks(stored(rare_buckets(rest, sets), "rare_buckets"), sets), "more_similar_pairs")
+    mixed = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")).filter("low < high")
+    rest = stored(rest.select("band", "digest", "component").join(mixed.select("band", "n"), "band"), "mixed_buckets")
+    buckets, large = rest.filter(F.col("n") <= BLOCK_TEXTS).drop("n"), rest.filter(F.col("n") > BLOCK_TEXTS)
+    if not large.isEmpty():
+        buckets = buckets.unionByName(stored(rare_buckets(large, sets), "rare_buckets"))
+    more = stored(_compared_in_blocks(buckets, sets), "more_similar_pairs")
     return groups if more.isEmpty() else stored(connected_components(links.union(more)), "similar_groups")
 
 

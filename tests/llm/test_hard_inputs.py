@@ -32,8 +32,10 @@ def test_passages_and_copies_in_scripts_without_blanks(spark, first, count):
     assert [r.class_id for r in sorted(out, key=lambda r: r.doc_id)] == [0, 0, 2]
 
 
-def test_template_pages_are_grouped_exactly(spark):
+@pytest.mark.parametrize("block", [32, 512])
+def test_template_pages_are_grouped_exactly(spark, monkeypatch, block):
     """Pages share three quarters of their words; some pairs share more and are near duplicates."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
     rng = random.Random(3)
     word = lambda: "".join(rng.choices("abcdefghij", k=7))
     template, texts = [word() for _ in range(150)], []
