@@ -23,12 +23,21 @@ def json_path(keys: list[str] | tuple[str, ...]) -> str:
 
 
 def parse_json(text: str | Column) -> Column:
-    """Text to ``VARIANT``; null unless the whole text is one JSON value.
+    """Text to ``VARIANT``; null unless the whole text is one JSON value."""
+    return only_value(parse_marked(text))
 
-    The parser ignores what follows a value, so the text is read as the first item of a
-    list whose second and last one must be the mark added here.
+
+def parse_marked(text: str | Column) -> Column:
+    """The text as the first item of a list that ends with a mark, for :func:`only_value`.
+
+    The parser ignores what follows a value; the mark shows whether anything did.
     """
-    items = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"end"]')))
+    return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"end"]')))
+
+
+def only_value(marked: str | Column) -> Column:
+    """The first item of a list from :func:`parse_marked`, null unless the mark is the second and last one."""
+    items = _col(marked)
     alone = (F.try_variant_get(items, "$[1]", "string") == "end") & F.try_variant_get(items, "$[2]", "variant").isNull()
     return F.when(alone, F.try_variant_get(items, "$[0]", "variant"))
 

@@ -207,7 +207,9 @@ def served_current_merge(spark: SparkSession, tables: str, work: str | None = No
 def fetch_outcome_split(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Classify every distinct current response; store failures in a quarantine."""
     work = _work(spark, work, "fetch_outcome_split")
-    outcomes = responses.fetch_outcomes(read_table(spark, tables, "current_fetches"))
+    path = f"{work}/outcomes/current_fetches"
+    lake.write_partitioned(responses.fetch_outcomes(read_table(spark, tables, "current_fetches")), path, whole=True)
+    outcomes = lake.read_zone(spark, path, responses.OUTCOME_SCHEMA)
     lake.write_quarantine(outcomes.where(F.col("outcome") != "ok"),
                           f"{work}/quarantine/current_fetches")
     return outcomes

@@ -44,9 +44,10 @@ def distinct_fetches(df: DataFrame) -> DataFrame:
 def with_body(df: DataFrame, body: str = "body", schema: T.StructType = CURRENT_BODY) -> DataFrame:
     """Add ``_v`` (the body as VARIANT, null when not JSON), ``parsed`` (valid
     JSON object) and ``doc`` (the declared fields; all null unless parsed)."""
-    # The generator keeps the parse in one place: filters on the flags below
-    # cannot be pushed beneath it, so each body is parsed exactly once.
-    out = df.select("*", F.inline(F.array(F.struct(J.parse_json(body).alias("_v")))))
+    # Generators keep the parse in one place: expressions on their columns
+    # cannot be merged into them, so each body is parsed exactly once.
+    once = lambda value, name: F.inline(F.array(F.struct(value.alias(name))))
+    out = df.select("*", once(J.parse_marked(body), "_marked")).select("*", once(J.only_value("_marked"), "_v")).drop("_marked")
     parsed = F.col("_v").isNotNull() & J.is_object("_v")
     return out.withColumn("parsed", parsed).withColumn("doc", J.extract("_v", schema))
 
@@ -71,6 +72,9 @@ def outcome() -> Column:
              .otherwise("bad_body"))
 
 
+OUTCOME_SCHEMA = "fetch_id bigint, q string, requested_at timestamp, status int, outcome string, error string"
+
+
 def fetch_outcomes(df: DataFrame) -> DataFrame:
     """Every distinct fetch with its outcome, key, status and error."""
     return (with_body(df)
