@@ -129,9 +129,10 @@ def window_bounds_for(as_of: dt.datetime, offset: dt.timedelta = ZONE_OFFSET,
 
 
 def minutes_between(later: Column, earlier: Column) -> Column:
-    """Whole minutes from ``earlier`` to ``later`` (truncated toward zero)."""
-    micros = F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
-    return (micros / F.lit(60_000_000)).cast("bigint")
+    """Whole minutes on the wall clock from ``earlier`` to ``later`` (truncated toward zero), in any session zone."""
+    passed = later - earlier
+    part = lambda name: F.extract(F.lit(name), passed).cast("bigint")
+    return part("DAY") * 1440 + part("HOUR") * 60 + part("MINUTE")
 
 
 def literal(value) -> Column:

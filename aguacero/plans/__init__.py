@@ -9,12 +9,17 @@ can be stated in SQL, a DuckDB statement of it sits beside the code as
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """The SQL statement of job ``name`` (DuckDB dialect, tables as views)."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The SQL statement of job ``name`` (DuckDB dialect, tables as views).
+
+    ``${other_job}`` in a file stands for the statement of that job.
+    """
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return re.sub(r"\$\{(\w+)\}", lambda job: reference_sql(job[1]), text)
 
 
 def sql_names() -> list[str]:

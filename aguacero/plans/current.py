@@ -9,6 +9,7 @@ Failed responses are kept in a quarantine with their key, status and error.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -62,10 +63,10 @@ def good_responses(spark: SparkSession, tables: str) -> DataFrame:
     return responses.good_current(read_table(spark, tables, "current_fetches"))
 
 
-def flatten_snapshot(good: DataFrame) -> DataFrame:
-    """Bronze columns of good responses: key columns and every body leaf, named by path."""
+def flatten_snapshot(good: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Bronze columns of good responses: key columns and every body leaf, named by path; then the columns ``also``."""
     leaves = J.flatten_columns(BRONZE_BODY, root="doc")
-    flat = good.select("fetch_id", "q", "requested_at", *leaves)
+    flat = good.select("fetch_id", "q", "requested_at", *leaves, *also)
     return flat.withColumn("current_last_updated",
                            times.parse_minute_time("current_last_updated"))
 
@@ -78,23 +79,25 @@ def snapshot_rows(spark: SparkSession, tables: str, columns: list[str] | None =
 
 
 def _land_snapshot(spark: SparkSession, tables: str, work: str) -> DataFrame:
-    return land_snapshot(responses.distinct_fetches(read_table(spark, tables, "current_fetches")), work)
+    return land_snapshot(read_table(spark, tables, "current_fetches"), work)
 
 
 def land_snapshot(fetches: DataFrame, work: str) -> DataFrame:
-    """Raw current responses, one row per fetch, to snapshot bronze; failures go to quarantine."""
+    """Raw current responses to snapshot bronze, each fetch once; failures go to quarantine."""
     spark = fetches.sparkSession
-    # Parsed responses feed two writes; keep them between the two instead of
-    # parsing twice.  Lost blocks are recomputed from the scan.
-    staged = (responses.with_body(fetches)
-              .withColumn("_good", F.coalesce(responses.is_good(), F.lit(False)))
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    # Copies are removed after the parse, so no body is shuffled.  The rows feed two
+    # writes; keep them between the two.  Lost blocks are recomputed from the scan.
+    parsed = responses.with_body(fetches)
+    about = ["status", "error", "_outcome", "_good"]
+    staged = (flatten_snapshot(parsed.withColumns({"_good": F.coalesce(responses.is_good(), F.lit(False)),
+                                                   "_outcome": responses.outcome()}), about)
+              .distinct().persist(StorageLevel.MEMORY_AND_DISK))
     try:
         failures = (staged.where(~F.col("_good"))
                     .select("fetch_id", "q", "requested_at", "status",
-                            responses.outcome().alias("outcome"), "error"))
+                            F.col("_outcome").alias("outcome"), "error"))
         lake.write_quarantine(failures, f"{work}/quarantine/current_fetches")
-        bronze = flatten_snapshot(staged.where(F.col("_good")))
+        bronze = staged.where(F.col("_good")).drop(*about)
         path = f"{work}/bronze/current"
         lake.write_partitioned(bronze, path, ["location_name"])
     finally:
@@ -158,9 +161,17 @@ def snapshot_candidates(bronze: DataFrame) -> DataFrame:
 
 def _silver(spark: SparkSession, tables: str, work: str) -> DataFrame:
     bronze = _land_snapshot(spark, tables, work)
-    path = f"{work}/silver/current"
-    lake.write_partitioned(clean_snapshot(bronze), path, ["localidad"])
-    return lake.read_zone(spark, path, SILVER_SCHEMA).select(*columns_of(SILVER_SCHEMA))
+    # Silver has null for a coordinate that is no SMALLINT; the value itself is set aside.
+    _, outside = clean.convert(bronze.select("fetch_id", "location_name", "location_lat", "location_lon"),
+                               {c: numbers.truncate_to_smallint for c in ("location_lat", "location_lon")})
+    lake.write_quarantine(outside, f"{work}/quarantine/coordinates")
+    lake.write_partitioned(clean_snapshot(bronze), f"{work}/silver/current", ["localidad"])
+    return read_silver(spark, work)
+
+
+def read_silver(spark: SparkSession, work: str) -> DataFrame:
+    """Snapshot silver as the latest run in ``work`` left it, one row per place."""
+    return lake.read_zone(spark, f"{work}/silver/current", SILVER_SCHEMA).select(*columns_of(SILVER_SCHEMA))
 
 
 def current_bronze_to_silver(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
@@ -217,15 +228,14 @@ def fetch_outcome_split(spark: SparkSession, tables: str, work: str | None = Non
 
 def parse_current_body(spark: SparkSession, tables: str) -> DataFrame:
     """Parse each distinct non-null body; malformed text gives a flagged null document."""
-    raw = responses.distinct_fetches(read_table(spark, tables, "current_fetches"))
-    staged = responses.with_body(raw.where(F.col("body").isNotNull()))
+    staged = responses.with_body(read_table(spark, tables, "current_fetches").where(F.col("body").isNotNull()))
     return staged.select(
         "fetch_id", "parsed",
         F.col("doc.location.name").alias("name"),
         F.col("doc.current.last_updated").alias("last_updated"),
         F.col("doc.current.temp_c").alias("temp_c"),
         F.col("doc.error.code").alias("error_code"),
-        F.col("doc.error.message").alias("error_message"))
+        F.col("doc.error.message").alias("error_message")).distinct()
 
 
 def document_field_inventory(spark: SparkSession, tables: str) -> DataFrame:

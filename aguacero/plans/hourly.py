@@ -44,6 +44,7 @@ BRONZE_SCHEMA = (
 
 SILVER_SCHEMA = ("localidad string, fecha date, hora tinyint, temp_c double, presion_mb double, "
                  "precip_mm double, humedad double")
+SILVER_COLUMNS = [c.split(" ")[0] for c in SILVER_SCHEMA.split(", ")]
 
 SERVED_COLUMNS = ["id", "localidad", "fecha", "hora", "temp_c", "presion_mb", "precip_mm", "humedad"]
 
@@ -239,7 +240,7 @@ def publish_silver(spark: SparkSession, batch: Batch, work: str) -> DataFrame:
     Only the version of the run before and this run's rows are read, so the cost does not
     grow with the history.  A repeated run replaces its own version.
     """
-    path, names = f"{work}/silver/hourly", [c.split(" ")[0] for c in SILVER_SCHEMA.split(", ")]
+    path, names = f"{work}/silver/hourly", SILVER_COLUMNS
     rows = clean_hourly(batch.rows)
     before = [b for b in lake.batches(spark, path) if b < batch.id]
     if before:
@@ -250,6 +251,15 @@ def publish_silver(spark: SparkSession, batch: Batch, work: str) -> DataFrame:
     return lake.read_zone(spark, f"{path}/batch_id={batch.id}", SILVER_SCHEMA).select(*names)
 
 
+def read_silver(spark: SparkSession, work: str) -> DataFrame:
+    """Hourly silver as the latest run in ``work`` left it, one row per place."""
+    path = f"{work}/silver/hourly"
+    versions = lake.batches(spark, path)
+    if not versions:
+        return spark.createDataFrame([], SILVER_SCHEMA)
+    return lake.read_zone(spark, f"{path}/batch_id={versions[-1]}", SILVER_SCHEMA).select(*SILVER_COLUMNS)
+
+
 def hourly_bronze_to_silver(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Clean hourly bronze to one latest hour per place; publish silver by date and hour."""
     work = _work(spark, work, "hourly_bronze_to_silver")

@@ -9,9 +9,14 @@ advisory size instead of one task writing a third of the table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aguacero.functions.times import literal
+
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | None = None,
                       whole: bool = False, measures: dict[str, Column] | None = None) -> dict:
@@ -36,6 +41,19 @@ def read_zone(spark: SparkSession, path: str, schema: T.StructType | str) -> Dat
     return spark.read.schema(schema).parquet(path)
 
 
+def in_hours(rows: DataFrame, start: dt.datetime, end: dt.datetime, time: str = "time",
+             date: str = "update_date", hour: str = "update_hour") -> DataFrame:
+    """Rows of a zone partitioned by date and hour whose ``time`` lies from ``start`` to ``end``, both included.
+
+    Spark cannot tell from a time which partitions hold it, so their own columns are
+    compared as well: folders outside the range are never listed for reading.
+    """
+    first, last = F.lit(start.date()), F.lit(end.date())
+    folders = (F.col(date).between(first, last) & ((F.col(date) > first) | (F.col(hour) >= start.hour))
+               & ((F.col(date) < last) | (F.col(hour) <= end.hour)))
+    return rows.where(folders & F.col(time).between(literal(start), literal(end)))
+
+
 def write_quarantine(df: DataFrame, path: str) -> None:
     """Store the rows a job set aside, in place of those of its earlier run on the same input."""
     write_partitioned(df, path, whole=True)

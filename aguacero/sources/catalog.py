@@ -27,7 +27,7 @@ class UnknownTableError(LookupError):
 def column_catalog(columns: DataFrame, constraints: DataFrame) -> DataFrame:
     """Join the information-schema style column and constraint tables."""
     cols = columns.dropDuplicates(["table_name", "column_name"])
-    cons = constraints.dropDuplicates(["constraint_name", "column_name"])
+    cons = constraints.dropDuplicates(["constraint_name", "table_name", "column_name"])
     pk = (cons.where(F.col("constraint_type") == "PRIMARY KEY")
           .select("table_name", "column_name").distinct().withColumn("pk", F.lit(True)))
     fk = (cons.where(F.col("constraint_type") == "FOREIGN KEY")

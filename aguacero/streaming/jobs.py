@@ -74,14 +74,12 @@ def history_ingest_stream(spark: SparkSession, tables: str, work: str | None = N
                 .select("fetch_id", "hour_pos", F.col("location_name").alias("localidad"), "time",
                         "temp_c", "pressure_mb", "precip_mm", "humidity", "update_date", "update_hour",
                         F.lit(batch_id).cast("bigint").alias("stream_batch")))
-        lake.write_partitioned(rows, bronze, ["update_date", "update_hour", "stream_batch"])
-        # The cursor comes from the rows this batch stored, read back.
-        metrics = (lake.read_zone(spark, bronze, HISTORY_BRONZE_SCHEMA)
-                   .where(F.col("stream_batch") == batch_id)
-                   .agg(F.count(F.lit(1)).alias("n"), F.max("time").alias("top")).first())
-        if metrics["n"]:
+        # The cursor comes from the rows this batch stores, observed while they are written.
+        top = lake.write_partitioned(rows, bronze, ["update_date", "update_hour", "stream_batch"],
+                                     measures={"top": F.max("time")})["top"]
+        if top is not None:
             live = log.current(hourly.HOURLY_TABLE).last_value
-            log.commit(hourly.HOURLY_TABLE, cursor.incremental_column, max(live, metrics["top"]))
+            log.commit(hourly.HOURLY_TABLE, cursor.incremental_column, max(live, top))
 
     reader = spark.readStream.schema(SCHEMAS["history_fetches"])
     if max_files_per_trigger:
