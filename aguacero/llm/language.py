@@ -25,6 +25,8 @@ LONGEST_GRAM = 4
 BUCKETS = 1 << 16
 #: Texts learned from, and landmarks among them, for each language.
 PER_LANGUAGE, LANDMARKS = 300, 60
+#: Landmarks of all languages together, each a quarter of a megabyte; with many languages each gets fewer.
+ALL_LANDMARKS = 1024
 RIDGE = 1e-3
 UNDETERMINED = "und"
 #: The score of a text that speaks neither for nor against any language.
@@ -47,10 +49,10 @@ def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Texts x buckets: 1 where the text holds an n-gram of the bucket."""
     texts = len(offsets) - 1
     found = np.zeros(texts * BUCKETS, np.float32)
-    text = np.repeat(np.arange(texts, dtype=np.int64) * BUCKETS, np.diff(offsets))
+    first = np.arange(texts, dtype=np.int64) * BUCKETS
     for start in range(0, len(data), SEGMENT):
         part = data[start:start + SEGMENT + LONGEST_GRAM - 1].astype(np.uint32)
-        row = text[start:start + len(part)]
+        row = np.repeat(first, np.diff(np.clip(offsets, start, start + len(part))))
         code = np.zeros(len(part), np.uint32)
         for n in range(1, LONGEST_GRAM + 1):
             size = len(part) - n + 1
@@ -95,7 +97,8 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
     bits = np.frombuffer(b"".join(r.bits for r in sample), np.uint8).reshape(len(sample), -1)
     texts_at = lambda rows: _normalised(np.unpackbits(bits[rows], axis=1).astype(np.float32))
     of = np.array([languages.index(r.lang) for r in sample])
-    marks = texts_at(np.concatenate([np.flatnonzero(of == k)[:LANDMARKS] for k in range(len(languages))]))
+    each = max(1, min(LANDMARKS, ALL_LANDMARKS // len(languages)))
+    marks = texts_at(np.concatenate([np.flatnonzero(of == k)[:each] for k in range(len(languages))]))
     similar = np.concatenate([texts_at(slice(at, at + 64)) @ marks.T for at in range(0, len(sample), 64)])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     kept = values > 1e-6 * values.max()

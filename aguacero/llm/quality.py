@@ -27,7 +27,7 @@ PER_LABEL, LABEL_BYTES = 1500, 64 << 20
 PIECES, PIECE = 12, 512
 #: Training steps, the texts in each (half of either label) and the learning rate at the start.
 TRAINING_STEPS, BATCH, RATE = 1000, 32, 0.004
-#: Bytes handled at once unless a single text is longer.
+#: Bytes handled at once; a longer text is scored in blocks of this size.
 BLOCK = 1 << 20
 
 Network = dict[str, np.ndarray]
@@ -60,6 +60,10 @@ def filter_answers(net: Network, halves: np.ndarray) -> np.ndarray:
     return answers.reshape(len(halves), STEPS, FILTERS)
 
 
+def probability(net: Network, mean: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(mean @ net["out"] + net["out_bias"], -30, 30)[:, 0]))
+
+
 def forward(net: Network, halves: np.ndarray, per_text: np.ndarray) -> dict[str, np.ndarray]:
     """All layers; ``score`` holds a probability per text."""
     answers = filter_answers(net, halves)
@@ -70,8 +74,23 @@ def forward(net: Network, halves: np.ndarray, per_text: np.ndarray) -> dict[str,
     pooled = np.maximum(best, best[following]) + net["filter_bias"]
     hidden = np.maximum(pooled, 0) @ net["hidden"] + net["hidden_bias"]
     mean = np.add.reduceat(np.maximum(hidden, 0), last + 1 - per_text, axis=0) / per_text[:, None]
-    score = 1 / (1 + np.exp(-np.clip(mean @ net["out"] + net["out_bias"], -30, 30)[:, 0]))
-    return {"answers": answers, "best": best, "following": following, "pooled": pooled, "hidden": hidden, "mean": mean, "score": score}
+    return {"answers": answers, "best": best, "following": following, "pooled": pooled, "hidden": hidden, "mean": mean,
+            "score": probability(net, mean)}
+
+
+def long_score(net: Network, data: np.ndarray, block: int = BLOCK) -> np.ndarray:
+    """What ``forward`` gives for one text, worked out in blocks so that memory does not grow with its length."""
+    count, step, total = (len(data) + STEP) // HALF + 1, max(block // HALF, 1), np.zeros((1, HIDDEN))
+    for start in range(0, count, step):
+        end = min(start + step, count)
+        # the half chunk before completes the first filter's view, the one after the last chunk
+        low, high = max(start - 1, 0), min(end + 1, count)
+        part = np.zeros((high - low) * HALF, np.uint8)
+        seen = data[low * HALF:high * HALF]
+        part[:len(seen)] = seen
+        hidden = forward(net, part.reshape(-1, HALF), np.array([high - low]))["hidden"]
+        total += np.maximum(hidden[start - low:end - low], 0).sum(axis=0, dtype=np.float64)
+    return probability(net, total / count)
 
 
 def gradients(net: Network, halves: np.ndarray, per_text: np.ndarray, labels: np.ndarray) -> Network:
@@ -162,7 +181,8 @@ def _scorer(net: Network | None) -> Callable[[Iterator[pa.RecordBatch]], Iterato
             for start, end, data, offsets in byte_blocks(batch, "content", 4096, BLOCK):
                 values = np.full(end - start, 0.5)
                 if net:
-                    values = forward(net, *padded(data, offsets))["score"].astype(np.float64)
+                    score = long_score(net, data) if len(data) > BLOCK else forward(net, *padded(data, offsets))["score"]
+                    values = score.astype(np.float64)
                 yield pa.RecordBatch.from_arrays([batch.column("row").slice(start, end - start), pa.array(values)],
                                                  ["row", "quality_score"])
     return score
