@@ -44,9 +44,11 @@ class LoadedTable:
     def read(self, with_file: bool = False) -> DataFrame:
         """All rows, each once; with ``_file``, the data file that holds it, if asked for."""
         merged = self.merged()
-        folders = ([] if merged is None else [f"upto={merged}"]) + [f"load={n}" for n in self.loads()]
+        groups = [[] if merged is None else [f"upto={merged}"], [f"load={n}" for n in self.loads()]]
         columns = [*self.schema.fieldNames(), *([F.col("_metadata.file_path").alias("_file")] if with_file else [])]
-        parts = [self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}").select(*columns) for folder in folders]
+        # all loads are one scan, however many there are
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        parts = [reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(*columns) for folders in groups if folders]
         if not parts:
             empty = self.spark.createDataFrame([], self.schema)
             return empty.withColumn("_file", F.lit(None).cast("string")) if with_file else empty
