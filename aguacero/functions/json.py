@@ -153,7 +153,11 @@ def _merged_schema(df: DataFrame, value: Column) -> _Node | None:
     return _read_type(row["s"])[0]
 
 
-def field_inventory(df: DataFrame, v: str | Column, sep: str = ".") -> DataFrame:
+#: What a document holds at a path: JSON null, or a value that is not an object.
+_NULL, _PRESENT = 1, 2
+
+
+def field_inventory(df: DataFrame, v: str | Column, sep: str = ".", once: str | None = None) -> DataFrame:
     """Every leaf path of the documents in ``v`` with present and null counts.
 
     A leaf is a value that is not an object (arrays included).  ``present``
@@ -161,20 +165,17 @@ def field_inventory(df: DataFrame, v: str | Column, sep: str = ".") -> DataFrame
     where it holds JSON null.  The merged schema comes from one distributed
     ``schema_of_variant_agg``; all counts come from one more aggregation.
     Only where documents disagree on a node's type is that node's object
-    instances inspected again.
+    instances inspected again.  Rows equal in the column ``once`` are copies of one
+    document and count once; no document is shuffled to find them.
     """
     vcol = _col(v)
-    specs: list[tuple[str, Column, Column]] = []
+    specs: list[tuple[str, Column]] = []
 
     def add(keys: tuple[str, ...], node: _Node) -> None:
         val = F.try_variant_get(vcol, json_path(keys), "variant")
-        nulls = F.count_if(F.coalesce(F.is_variant_null(val), F.lit(False)))
-        if node.kind == "leaf":
-            present = F.count_if(val.isNotNull() & ~F.is_variant_null(val))
-        else:
-            present = F.count_if(val.isNotNull() & ~F.is_variant_null(val) & ~is_object(vcol, keys))
+        present = val.isNotNull() if node.kind == "leaf" else val.isNotNull() & ~is_object(vcol, keys)
         if keys:
-            specs.append((sep.join(keys), present, nulls))
+            specs.append((sep.join(keys), F.when(F.is_variant_null(val), _NULL).when(present, _PRESENT)))
         if node.kind == "object":
             for name, child in node.fields.items():
                 add(keys + (name,), child)
@@ -192,10 +193,13 @@ def field_inventory(df: DataFrame, v: str | Column, sep: str = ".") -> DataFrame
     add((), root)
     if not specs:
         return spark.createDataFrame([], out_schema)
-    counts = df.agg(*[c for i, (_, p, n) in enumerate(specs) for c in (p.alias(f"p{i}"), n.alias(f"n{i}"))])
+    held = df.select(*[once] if once else [], F.array(*[state for _, state in specs]).alias("_held"))
+    count = lambda i, state: F.count_if(F.col("_held")[i] == state)
+    counts = (held.distinct() if once else held).agg(*[c for i in range(len(specs)) for c in (
+        count(i, _PRESENT).alias(f"p{i}"), count(i, _NULL).alias(f"n{i}"))])
     rows = F.array(*[F.struct(F.lit(path).alias("path"), F.col(f"p{i}").alias("present"),
                               F.col(f"n{i}").alias("nulls"))
-                     for i, (path, _, _) in enumerate(specs)])
+                     for i, (path, _) in enumerate(specs)])
     return (counts.select(F.inline(rows))
             .where((F.col("present") > 0) | (F.col("nulls") > 0)))
 

@@ -240,8 +240,7 @@ def parse_current_body(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_field_inventory(spark: SparkSession, tables: str) -> DataFrame:
     """Every leaf path of the good documents with present and null counts."""
-    once = responses.good_current(responses.distinct_fetches(read_table(spark, tables, "current_fetches")))
-    return J.field_inventory(once, "_v")
+    return J.field_inventory(good_responses(spark, tables), "_v", once="fetch_id")
 
 
 def project_rename_current(spark: SparkSession, tables: str) -> DataFrame:

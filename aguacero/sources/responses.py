@@ -31,16 +31,6 @@ CURRENT_BODY = _struct(
     ("error", _struct(("code", _L), ("message", _S))))
 
 
-def distinct_fetches(df: DataFrame) -> DataFrame:
-    """One row per fetch; re-delivered copies of a response count once.
-
-    Copies of a fetch are identical rows, so a whole-row ``distinct`` removes
-    them.  It plans as a hash aggregate with map-side partial aggregation,
-    where de-duplicating on the key alone would sort every raw body.
-    """
-    return df.distinct()
-
-
 def with_body(df: DataFrame, body: str = "body", schema: T.StructType = CURRENT_BODY) -> DataFrame:
     """Add ``_v`` (the body as VARIANT, null when not JSON), ``parsed`` (valid
     JSON object) and ``doc`` (the declared fields; all null unless parsed)."""

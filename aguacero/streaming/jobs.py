@@ -92,6 +92,18 @@ def history_ingest_stream(spark: SparkSession, tables: str, work: str | None = N
 
 
 LATEST_SCHEMA = current.SILVER_SCHEMA + ", fetch_id bigint"
+#: One version in so many holds the latest row of every place, the others only places that changed.
+WHOLE_EVERY = 16
+
+
+def _stored_places(spark: SparkSession, table: str, versions: list[int]) -> DataFrame:
+    """Rows of the last whole version and of the changes after it."""
+    whole = versions[-1] // WHOLE_EVERY * WHOLE_EVERY
+    return spark.read.schema(LATEST_SCHEMA).parquet(*[f"{table}/v{v:06d}" for v in versions if v >= whole])
+
+
+def _latest_places(rows: DataFrame) -> DataFrame:
+    return latest.latest_per_key(rows, ["localidad"], [F.col("local_time"), F.col("fetch_id")])
 
 
 def latest_place_stream(spark: SparkSession, tables: str, work: str | None = None,
@@ -100,8 +112,8 @@ def latest_place_stream(spark: SparkSession, tables: str, work: str | None = Non
 
     A streaming aggregation holds one row per place in the state store (no
     watermark: a place's latest row never expires).  Each micro-batch emits
-    the places it changed, which are merged into the next version of the
-    table of latest rows.  Copies of a response need no de-duplication here,
+    the places it changed, which are stored as the next version of the table
+    of latest rows; now and then a version takes in all before it.  Copies of a response need no de-duplication here,
     because keeping a maximum is unaffected by repeats.
     """
     work = work_folder(spark, work, "latest_place_stream")
@@ -118,19 +130,16 @@ def latest_place_stream(spark: SparkSession, tables: str, work: str | None = Non
                   F.max(F.struct("local_time", "fetch_id")).alias("o")))
 
     def merge_batch(changed: DataFrame, batch_id: int) -> None:
-        # The previous version is the newest one this batch did not write.
-        versions = [v for v in _versions(spark, table) if v <= batch_id]
-        fresh = changed.select("r.*", F.col("o.fetch_id").alias("fetch_id"))
-        if versions:
-            prev = spark.read.schema(LATEST_SCHEMA).parquet(f"{table}/v{versions[-1]:06d}")
-            fresh = prev.unionByName(fresh)
-        merged = latest.latest_per_key(fresh, ["localidad"], [F.col("local_time"), F.col("fetch_id")])
-        merged.write.mode("overwrite").parquet(f"{table}/v{batch_id + 1:06d}")
+        version = batch_id + 1
+        rows = changed.select("r.*", F.col("o.fetch_id").alias("fetch_id"))
+        before = [v for v in _versions(spark, table) if v < version] if version % WHOLE_EVERY == 0 else []
+        if before:
+            rows = _latest_places(_stored_places(spark, table, before).unionByName(rows))
+        rows.write.mode("overwrite").parquet(f"{table}/v{version:06d}")
 
     _run(state.writeStream.outputMode("update").foreachBatch(merge_batch),
          f"{work}/checkpoints/latest_place")
     versions = _versions(spark, table)
     if not versions:
         return spark.createDataFrame([], current.SILVER_SCHEMA)
-    return (spark.read.schema(LATEST_SCHEMA)
-            .parquet(f"{table}/v{versions[-1]:06d}").select(*current.columns_of(current.SILVER_SCHEMA)))
+    return _latest_places(_stored_places(spark, table, versions)).select(*current.columns_of(current.SILVER_SCHEMA))

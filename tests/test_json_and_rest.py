@@ -23,6 +23,15 @@ def test_field_inventory_counts_present_and_null(spark):
     assert got == {"a": (1, 0), "a.b": (2, 0), "a.c": (0, 1), "x": (1, 1), "arr": (1, 0)}
 
 
+def test_field_inventory_counts_copies_once_without_shuffling_documents(spark):
+    df = spark.createDataFrame([(1, '{"a":1}'), (1, '{"a":1}'), (2, '{"a":1}'), (3, '{"a":null}')],
+                               "id long, body string").select("id", J.parse_json("body").alias("v"))
+    counts = J.field_inventory(df, "v", once="id")
+    assert [tuple(r) for r in counts.collect()] == [("a", 2, 1)]
+    grouped = [line for line in counts._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [id" in line]
+    assert grouped and not any(" v#" in line or "body#" in line for line in grouped)
+
+
 def test_outcomes_of_responses(spark):
     # Responses made up for this test.
     rows = [(1, 200, '{"location":{"name":"A"}}'), (2, 200, '{"location":"x"}'), (3, 200, "<html>"),

@@ -41,3 +41,14 @@ def test_latest_place_stream_resumes(spark, sf001):
     _land(raw.where(F.col("run_id") > cut), landing, "part2")
     out = jobs.latest_place_stream(spark, sf001, work, source=source)
     assert normalized(out.collect()) == normalized(current.current_bronze_to_silver(spark, sf001).collect())
+
+
+def test_latest_places_over_many_small_batches(spark, sf001, monkeypatch):
+    """Versions with changed places only, and whole ones between them, add up to the latest rows."""
+    monkeypatch.setattr(jobs, "WHOLE_EVERY", 2)
+    landing = new_run_folder(spark, "test_landing")
+    read_table(spark, sf001, "current_fetches").repartition(5, "run_id").write.parquet(f"{landing}/parts")
+    work = new_run_folder(spark, "test_latest_stream")
+    out = jobs.latest_place_stream(spark, sf001, work, source=f"{landing}/*/*.parquet", max_files_per_trigger=1)
+    assert len(jobs._versions(spark, f"{work}/latest/current")) == 5
+    assert normalized(out.collect()) == normalized(current.clean_snapshot(current.snapshot_rows(spark, sf001)).collect())
