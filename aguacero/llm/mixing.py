@@ -18,6 +18,8 @@ from aguacero.llm.storage import corpus_table, small_side, stored
 MEAN_PER_DRAW = 16.0
 #: Counts of one draw whose probabilities are tabulated; beyond, they are under 1e-40.
 TERMS = 96
+#: Sources whose tables are copied to every executor: about 0.8 KB each, 40 MB at most.
+BROADCAST_SOURCES = 50_000
 
 
 def source_rates(docs: DataFrame, weights: DataFrame | None = None, exponent: float = 0.5,
@@ -73,7 +75,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, exponent: flo
                    .withColumn("sums", poisson_table(F.col("rate") / F.col("draws"))), "source_rates")
     rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("row_source"),
                        F.xxhash64("doc_id", "text").alias("key"))
-    rated = rows.join(small_side(rates), F.col("row_source").eqNullSafe(F.col("rate_source")))
+    rated = rows.join(small_side(rates, BROADCAST_SOURCES), F.col("row_source").eqNullSafe(F.col("rate_source")))
     copies = F.aggregate(
         F.sequence(F.lit(1), F.col("draws")), F.lit(0),
         lambda n, draw: n + F.size(F.filter("sums", lambda c: c <= uniform(F.col("key"), F.lit(seed), draw))))
