@@ -1,8 +1,9 @@
 """Language identification with a string kernel.
 
 Two texts are as similar as the share of byte n-grams (1 to 4 bytes, each counted once)
-that both hold.  A bounded sample of labelled texts is mapped to its kernel values against
-landmark texts (Nyström), and one ridge regression per language is fitted on them.  Since
+that both hold.  Every labelled text is mapped to its kernel values against a few landmark
+texts (Nyström), and one ridge regression per language is fitted on them all: each task sums
+up its texts, and only these sums, whose size the landmarks set, are brought together.  Since
 the kernel is an inner product of presence vectors, landmarks and regressions fold into
 one weight per n-gram and language, and texts are scored by products of whole matrices.
 """
@@ -10,10 +11,12 @@ one weight per n-gram and language, and texts are scored by products of whole ma
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,11 +26,17 @@ from aguacero.llm.text_bytes import byte_blocks
 LONGEST_GRAM = 4
 #: Hash buckets of n-grams.
 BUCKETS = 1 << 16
-#: Texts learned from, and landmarks among them, for each language.
-PER_LANGUAGE, LANDMARKS = 300, 60
+#: From so many texts on, languages count alike, however many more each has.
+FULL_WEIGHT = 300
+#: Landmarks of each language.
+LANDMARKS = 60
 #: Landmarks of all languages together, each a quarter of a megabyte; with many languages each gets fewer.
 ALL_LANDMARKS = 1024
 RIDGE = 1e-3
+#: Kernel values are whole multiples of one part in so many, so their sums are exact in any order.
+STEPS = 4096
+#: Parts of the labelled texts; each is scored by a model learned from the other ones.
+PARTS = 2
 UNDETERMINED = "und"
 #: The score of a text that speaks neither for nor against any language.
 NEUTRAL = 0.5
@@ -65,8 +74,10 @@ def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return found.reshape(texts, BUCKETS)
 
 
-def _normalised(found: np.ndarray) -> np.ndarray:
-    return found / np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1))
+def _kernel(found: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Texts x landmarks: how similar they are, in ``STEPS``."""
+    sizes = np.sqrt(np.maximum(found.sum(axis=1, dtype=np.float64), 1))[:, None] * np.sqrt(np.maximum(marks.sum(axis=1, dtype=np.float64), 1))
+    return np.rint(STEPS * (found @ marks.T).astype(np.float64) / sizes)
 
 
 def _bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,37 +88,79 @@ def _bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [batch.column("lang").slice(start, end - start), pa.array([row.tobytes() for row in bits])], ["lang", "bits"])
 
 
-def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
+def _part(text: Column) -> Column:
+    return F.pmod(F.xxhash64(text), F.lit(PARTS)).cast("int")
+
+
+def _sums(bits: np.ndarray, languages: list[str], weights: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sums over a task's texts, for each part and landmark: products of its kernel values with those of all landmarks and with the targets."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.unpackbits(bits, axis=1).astype(np.float32)
+        total = np.zeros((PARTS, len(marks), len(marks) + len(languages)))
+        for batch in batches:
+            of = pc.index_in(batch.column("lang"), pa.array(languages)).to_numpy(zero_copy_only=False)
+            parts = batch.column("part").to_numpy()
+            for start, end, data, offsets in byte_blocks(batch, "letters", 64, SEGMENT):
+                values, lang = _kernel(presence(data, offsets), marks), of[start:end]
+                both = np.hstack([values, np.where(lang[:, None] == np.arange(len(languages)), 1.0, -1.0)])
+                for part in range(PARTS):
+                    rows = parts[start:end] == part
+                    total[part] += (values[rows] * weights[lang[rows], None]).T @ both[rows]
+        rows = total.reshape(-1, total.shape[2])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(rows), dtype=np.int32)), pa.array([row.tobytes() for row in rows])], ["place", "sums"])
+    return add
+
+
+def _together(table: pa.Table) -> pa.Table:
+    values = np.frombuffer(b"".join(table.column("sums").to_pylist())).reshape(table.num_rows, -1)
+    return pa.table({"place": table.column("place")[:1], "sums": [values.sum(axis=0).tobytes()]})
+
+
+def fit(labelled: DataFrame, full_weight: int = FULL_WEIGHT) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang``; rows without a language or letters teach nothing.
 
-    Each language gives the ``per_language`` different texts with the smallest hashes.  Only their
-    n-gram bits (8 KB a text) reach Spark's driver, however long the texts are.
+    Every different text of a language counts once.  Languages with at least ``full_weight`` texts
+    count alike, others in proportion to their texts.
     """
+    return fit_parts(labelled, full_weight)[0]
+
+
+def fit_parts(labelled: DataFrame, full_weight: int = FULL_WEIGHT) -> list[LanguageModel]:
+    """The model of :func:`fit`, then for each part of the texts the model learned from all other parts."""
     rows = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("key"))
-    order = Window.partitionBy("lang").orderBy("key")
-    chosen = stored(rows.select("lang", "key").distinct().withColumn("place", F.row_number().over(order))
-                    .filter(F.col("place") <= per_language).select("lang", "key"), "language_sample")
-    sample = (rows.join(F.broadcast(chosen), ["lang", "key"], "left_semi").dropDuplicates(["lang", "key"])
-              .select("lang", letters(F.col("text")).alias("letters"))
-              .mapInArrow(_bits, "lang string, bits binary").collect())
-    if not sample:
-        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))
-    sample.sort(key=lambda r: (r.lang, bytes(r.bits)))
-    languages = sorted({r.lang for r in sample})
-    bits = np.frombuffer(b"".join(r.bits for r in sample), np.uint8).reshape(len(sample), -1)
-    texts_at = lambda rows: _normalised(np.unpackbits(bits[rows], axis=1).astype(np.float32))
-    of = np.array([languages.index(r.lang) for r in sample])
+    keys = stored(rows.select("lang", "key").distinct(), "language_texts")
+    counts = {r.lang: r["count"] for r in keys.groupBy("lang").count().collect()}
+    if not counts:
+        return [LanguageModel([], np.zeros((BUCKETS, 0), np.float32))] * (1 + PARTS)
+    languages = sorted(counts)
     each = max(1, min(LANDMARKS, ALL_LANDMARKS // len(languages)))
-    marks = texts_at(np.concatenate([np.flatnonzero(of == k)[:each] for k in range(len(languages))]))
-    similar = np.concatenate([texts_at(slice(at, at + 64)) @ marks.T for at in range(0, len(sample), 64)])
+    order = Window.partitionBy("lang").orderBy("key")
+    chosen = stored(keys.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= each).select("lang", "key"), "language_landmarks")
+    texts = lambda some, *also: some.dropDuplicates(["lang", "key"]).select("lang", letters(F.col("text")).alias("letters"), *also)
+    found = texts(rows.join(F.broadcast(chosen), ["lang", "key"], "left_semi")).mapInArrow(_bits, "lang string, bits binary").collect()
+    bits = np.frombuffer(b"".join(sorted(bytes(r.bits) for r in found)), np.uint8).reshape(len(found), -1)
+
+    texts_of = np.array([counts[lang] for lang in languages], np.float64)
+    # Whole numbers keep the sums exact.
+    weights = np.maximum(np.rint(16 * texts_of.max() / texts_of * np.minimum(texts_of / full_weight, 1)), 1)
+    sums = (texts(rows, _part(F.col("text")).alias("part")).mapInArrow(_sums(bits, languages, weights), "place int, sums binary")
+            .groupBy("place").applyInArrow(_together, "place int, sums binary").collect())
+    sums = np.frombuffer(b"".join(bytes(r.sums) for r in sorted(sums, key=lambda r: r.place))).reshape(PARTS, len(bits), -1)
+
+    marks = np.unpackbits(bits, axis=1).astype(np.float32)
+    marks /= np.sqrt(np.maximum(marks.sum(axis=1, keepdims=True), 1))
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     kept = values > 1e-6 * values.max()
     whitening = vectors[:, kept] / np.sqrt(values[kept])
-    features = similar @ whitening
-    targets = np.where(of[:, None] == np.arange(len(languages)), 1.0, -1.0)
-    ridge = RIDGE * len(sample) * np.eye(features.shape[1])
-    regression = np.linalg.solve(features.T @ features + ridge, features.T @ targets)
-    return LanguageModel(languages, (marks.T @ (whitening @ regression)).astype(np.float32))
+
+    def solved(sums: np.ndarray, share: float) -> LanguageModel:
+        squares = whitening.T @ (sums[:, :len(bits)] / STEPS ** 2) @ whitening
+        ridge = RIDGE * share * (weights @ texts_of) * np.eye(len(squares))
+        regression = np.linalg.solve(squares + ridge, whitening.T @ (sums[:, len(bits):] / STEPS))
+        return LanguageModel(languages, (marks.T @ (whitening @ regression)).astype(np.float32))
+
+    whole = sums.sum(axis=0)
+    return [solved(whole, 1), *(solved(whole - part, 1 - 1 / PARTS) for part in sums)]
 
 
 def _scorer(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -138,15 +191,17 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return out.select("row.*", "lang_pred", "lang_score")
 
 
-def least_score(labelled: DataFrame, model: LanguageModel) -> float:
-    """The score under which a text counts as written in none of the model's languages.
+def least_score(labelled: DataFrame, models: list[LanguageModel]) -> float:
+    """The score under which a text counts as written in none of the models' languages.
 
-    ``labelled`` holds texts with a known ``lang`` that the model has not learned from.  The
-    limit lies a quarter of the way from ``NEUTRAL`` to the score that 95 % of them exceed:
-    short texts stay, and a few wrongly labelled ones do not lower it.
+    ``models`` are those that :func:`fit_parts` gives for the parts of ``labelled``, so every text
+    with a known ``lang`` is scored by a model that has not learned from it.  The limit lies a
+    quarter of the way from ``NEUTRAL`` to the score that 95 % of them exceed: short texts
+    stay, and a few wrongly labelled ones do not lower it.
     """
-    scored = predict(labelled.filter("lang is not null").select("text"), model).filter(F.col("lang_pred") != UNDETERMINED)
-    usual = scored.agg(F.percentile_approx("lang_score", 0.05)).first()[0]
+    texts = labelled.filter("lang is not null").select("text")
+    scored = reduce(DataFrame.unionByName, [predict(texts.filter(_part(F.col("text")) == part), model) for part, model in enumerate(models)])
+    usual = scored.filter(F.col("lang_pred") != UNDETERMINED).agg(F.percentile_approx("lang_score", 0.05)).first()[0]
     return NEUTRAL + max((usual or 0) - NEUTRAL, 0) / 4
 
 

@@ -16,15 +16,11 @@ from aguacero.llm.storage import corpus_table
 from aguacero.session import new_run_folder
 from aguacero.sinks.lake import numbered
 
-#: One text in so many is not learned from; their scores tell how high texts in a known language score.
-LANGUAGE_TRIALS = 10
-
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents written in one of the languages that ``lang`` names; other languages, letter junk and texts without letters go."""
-    trial = F.pmod(F.xxhash64("text"), F.lit(LANGUAGE_TRIALS)) == 0
-    model = language.fit(docs.filter(~trial))
-    least = language.least_score(docs.filter(trial), model)
+    model, *by_part = language.fit_parts(docs)
+    least = language.least_score(docs, by_part)
     scored = language.predict(docs.withColumn("_row", F.struct("*")).select("_row", "text"), model)
     return scored.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("lang_score") >= least)).select("_row.*")
 

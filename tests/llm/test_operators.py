@@ -219,6 +219,15 @@ def test_copies_take_no_places_in_the_language_sample(spark):
     assert np.array_equal(language.fit(often, 12).weights, language.fit(once, 12).weights)
 
 
+def test_every_labelled_text_teaches_its_language(spark):
+    """Leaving out one of 400 texts changes the model, whichever it is: here the one with the largest hash."""
+    rows = [(" ".join(words(f"{lang}{i}", 8, letters)), lang) for lang, letters in {"aa": "abcdefgh", "bb": "abcdijkl"}.items() for i in range(400)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    last = docs.where("lang = 'aa'").orderBy(F.xxhash64("text").desc()).first().text
+    without = language.fit(docs.where(F.col("text") != last))
+    assert not np.array_equal(language.fit(docs).weights, without.weights)
+
+
 def test_texts_without_letters_have_no_language(spark, odd):
     model = language.fit(odd)
     out = language.predict(odd, model).collect()
