@@ -91,6 +91,6 @@ def hourly_bronze_compaction(spark: SparkSession, tables: str, work: str | None
 def place_overview(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """The latest conditions of every place beside its latest hourly measures, from both silver tables."""
     work = work_folder(spark, work, "place_overview")
-    current.current_bronze_to_silver(spark, tables, work)
+    conditions = current.current_bronze_to_silver(spark, tables, work)
     hourly.hourly_bronze_to_silver(spark, tables, work)
-    return current.read_silver(spark, work).join(hourly.read_silver(spark, work), "localidad", "full_outer")
+    return conditions.join(hourly.read_silver(spark, work), "localidad", "full_outer")
