@@ -43,3 +43,33 @@ def test_silver_of_many_places_is_written_by_many_tasks(spark, tmp_path):
     silver = current.current_bronze_to_silver(spark, str(tmp_path), f"{tmp_path}/work").collect()
     assert len(silver) == 200 and [(r.latitud, r.longitud) for r in silver if r.localidad in ("p3", "p4")].count((-1, 2)) == 1
     assert tasks(spark, f"{tmp_path}/work/silver/current") > 4
+
+
+def test_a_second_write_replaces_only_its_own_folders(spark, tmp_path):
+    path = str(tmp_path / "t")
+    for values in ("(1, 'a'), (2, 'b'), (3, null)", "(4, 'b'), (5, 'c')"):
+        lake.write_folders(spark.sql(f"SELECT * FROM VALUES {values} AS t(id, place)"), path, ["place"])
+        assert not list((tmp_path / "t").rglob("*.parquet.crc"))
+    assert {(r.id, r.place) for r in lake.read_folders(spark, path, "id int, place string").collect()} == {(1, "a"), (3, None), (4, "b"), (5, "c")}
+
+
+def test_column_profile_parses_once_and_lists_many_places_in_few_tasks(spark, tmp_path):
+    """The responses are made up; one place has an empty name, one no name."""
+    name = F.when(F.col("id") == 0, '""').when(F.col("id") == 1, "null").otherwise(F.format_string('"p%d"', "id"))
+    body = F.format_string('{"location": {"name": %s, "region": "r", "country": "c", "lat": 1.5, "lon": 2.5, "localtime": "2024-06-01 7:05"}}', name)
+    values = {"fetch_id": F.col("id"), "run_id": F.lit(1), "q": F.lit("q"), "requested_at": F.current_timestamp(), "status": F.lit(200), "body": body,
+              "error": F.lit(None), "latency_ms": F.lit(5)}
+    spark.range(200).select(*[values[c.split()[0]].cast(c.split()[1]).alias(c.split()[0]) for c in SCHEMAS["current_fetches"].split(", ")]).write.parquet(
+        f"{tmp_path}/current_fetches.parquet")
+    spark.sparkContext.setJobGroup("profile", "profile of many places")
+    try:
+        found = current.column_profile(spark, str(tmp_path), f"{tmp_path}/work")
+        assert found.inputFiles() and not [f for f in found.inputFiles() if "current_fetches" in f]
+        counts = {(r.stage, r.column_name): (r.type, r.rows, r.non_null) for r in found.collect()}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert counts["before", "localidad"] == ("string", 200, 199) and counts["before", "latitud"] == ("double", 200, 200)
+    assert counts["after", "latitud"] == ("smallint", 198, 198) and len(counts) == 14
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup("profile") for s in status.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < 100
